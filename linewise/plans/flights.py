@@ -130,18 +130,23 @@ def airline_delay_report(flights: DataFrame) -> DataFrame:
     )
 
 
-def capped_flights(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
-    """Valid flights among the first ``cap`` kept lines in line_no order.
+def cap_kept_lines(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
+    """Flight lines up to the ``cap``-th kept line in line_no order.
 
-    Kept means past the header and gap filters; lines that then fail to type
-    still use up the cap. Only the line numbers are ranked to find the
+    Kept means past the header and gap filters; kept lines that then fail to
+    type still use up the cap. Only the line numbers are ranked to find the
     cut-off, and the cut then prunes the scan by line_no.
     """
     kept = lines.where(~I.flight_drop_condition())
     cut = first_n_cutoff(kept, "line_no", cap)
-    if cut is not None:
-        lines = lines.where(F.col("line_no") <= F.lit(cut))
-    return I.ingest_flights(lines).valid
+    if cut is None:
+        return lines
+    return lines.where(F.col("line_no") <= F.lit(cut))
+
+
+def capped_flights(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
+    """Valid flights among the first ``cap`` kept lines in line_no order."""
+    return I.ingest_flights(cap_kept_lines(lines, cap)).valid
 
 
 def airline_delay_report_capped(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
@@ -273,3 +278,20 @@ def route_delays_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_delay_quantiles_by_airline_at(spark: SparkSession, folder: str) -> DataFrame:
     return approx_delay_quantiles_by_airline(inputs.flights(spark, folder))
+
+
+def airline_report_text_at(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Render the flagship report as text lines and write them to ``output``.
+
+    The rendered rows are written once as a table (one scan of the input),
+    the text files are written from that table, and the table is returned.
+    ``output`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    from linewise.sources import storage
+
+    output = output or storage.fresh_folder(spark, "airline_report_text")
+    rendered = airline_report_lines(airline_delay_report(inputs.flights(spark, folder)))
+    rendered.write.mode("overwrite").parquet(f"{output}/rows")
+    table = spark.read.parquet(f"{output}/rows")
+    write_report_lines(table, f"{output}/text")
+    return table
