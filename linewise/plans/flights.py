@@ -295,3 +295,27 @@ def airline_report_text_at(spark: SparkSession, folder: str, output: str | None
     table = spark.read.parquet(f"{output}/rows")
     write_report_lines(table, f"{output}/text")
     return table
+
+
+def airport_route_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of airports over routes weighted by flights flown.
+
+    Flights are first counted per (origin, dest), so the iteration runs over
+    distinct routes only.
+    """
+    from linewise.operators.graph import pagerank
+
+    edges = flights.groupBy(F.col("origin").alias("src"), F.col("dest").alias("dst")).agg(
+        F.count(F.lit(1)).alias("weight")
+    )
+    ranked = pagerank(edges, damping=damping)
+    return ranked.select(
+        F.col("node").alias("airport"),
+        "rank",
+        F.col("out_weight").alias("n_out"),
+        F.col("in_weight").alias("n_in"),
+    )
+
+
+def airport_route_rank_at(spark: SparkSession, folder: str) -> DataFrame:
+    return airport_route_rank(inputs.flights(spark, folder))
