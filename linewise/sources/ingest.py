@@ -28,8 +28,6 @@ VALID = "valid"
 REJECTED = "rejected"
 DROPPED = "dropped"
 
-_F = F.col("_f")
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -76,7 +74,7 @@ def _split(lines: DataFrame, text: Column | None = None) -> DataFrame:
 
 
 def _f(i: int) -> Column:
-    return T.field(_F, i)
+    return T.field(F.col("_f"), i)
 
 
 def ingest_ledger_a(lines: DataFrame, header_token: str = "Account_id") -> Ingested:
@@ -90,7 +88,7 @@ def ingest_ledger_a(lines: DataFrame, header_token: str = "Account_id") -> Inges
     """
     p = _split(lines)
     amount = T.first_digit_run(_f(4))
-    valid = (F.size(_F) >= 5) & (F.length(_f(2)) >= 4) & amount.isNotNull()
+    valid = (F.size(F.col("_f")) >= 5) & (F.length(_f(2)) >= 4) & amount.isNotNull()
     typed = [
         _f(0).alias("account_id"),
         _f(1).alias("name"),
@@ -112,7 +110,7 @@ def ingest_ledger_b(lines: DataFrame, header_token: str = "Account_id") -> Inges
     """
     p = _split(lines)
     amount = N.as_integer(T.drop_first_char_and_space(_f(5)), "bigint")
-    valid = (F.size(_F) >= 6) & (F.length(_f(3)) >= 4) & amount.isNotNull()
+    valid = (F.size(F.col("_f")) >= 6) & (F.length(_f(3)) >= 4) & amount.isNotNull()
     typed = [
         _f(0).alias("account_id"),
         _f(1).alias("name"),
@@ -198,7 +196,7 @@ def ingest_calls(lines: DataFrame, header_token: str = "lat") -> Ingested:
     zip_code, e = N.as_integer(_f(3)), N.as_integer(_f(8))
     category = T.before_first(_f(4), ":")
     valid = (
-        (F.size(_F) >= 9) & lat.isNotNull() & lon.isNotNull() & zip_code.isNotNull()
+        (F.size(F.col("_f")) >= 9) & lat.isNotNull() & lon.isNotNull() & zip_code.isNotNull()
         & e.isNotNull() & category.isNotNull()
     )
     typed = [
@@ -232,7 +230,7 @@ def ingest_zipcodes(lines: DataFrame, header_token: str = "zip") -> Ingested:
     zip_code, tz, dst = N.as_integer(_f(0)), N.as_integer(_f(5)), N.as_integer(_f(6))
     lat, lon = N.as_decimal(_f(3)), N.as_decimal(_f(4))
     valid = (
-        (F.size(_F) >= 7) & zip_code.isNotNull() & tz.isNotNull() & dst.isNotNull()
+        (F.size(F.col("_f")) >= 7) & zip_code.isNotNull() & tz.isNotNull() & dst.isNotNull()
         & lat.isNotNull() & lon.isNotNull()
     )
     typed = [
@@ -276,7 +274,7 @@ def ingest_flights(lines: DataFrame, header_token: str = "YEAR") -> Ingested:
     dep_delay, air_time = N.as_decimal(_f(11)), N.as_decimal(_f(16))
     distance, arr_delay = N.as_decimal(_f(17)), N.as_decimal(_f(22))
     valid = (
-        (F.size(_F) >= 23) & dep_delay.isNotNull() & air_time.isNotNull()
+        (F.size(F.col("_f")) >= 23) & dep_delay.isNotNull() & air_time.isNotNull()
         & distance.isNotNull() & arr_delay.isNotNull()
     )
     typed = [
@@ -334,7 +332,7 @@ def ingest_ratings(lines: DataFrame, header_token: str = "movieId") -> Ingested:
     rating, seconds = N.as_decimal(_f(2)), N.as_integer(_f(3), "bigint")
     year = T.epoch_seconds_year(seconds)
     valid = (
-        (F.size(_F) >= 4) & user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
+        (F.size(F.col("_f")) >= 4) & user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
         & year.isNotNull()
     )
     typed = [
