@@ -81,7 +81,7 @@ def district_label(district="district"):
 
 
 def max_by_label_district(incidents: DataFrame) -> DataFrame:
-    """The district whose width-2 label is greatest as text (`` 7`` beats ``25``)."""
+    """The district whose width-2 label is greatest as text (``25`` beats ``100`` and `` 7``)."""
     return max_by_label(incidents_by_district(incidents), district_label())
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.functions.format import fixed_decimals
 from linewise.functions.numbers import as_integer, truncating_divide
 from linewise.operators.ranking import first_n_cutoff
 from linewise.plans import inputs
@@ -155,7 +156,7 @@ def airline_delay_report_capped(lines: DataFrame, cap: int = PARITY_ROW_CAP) ->
 
 
 def _fixed(x: Column, decimals: int) -> Column:
-    return F.format_string(f"%.{decimals}f", x)
+    return fixed_decimals(x, decimals)
 
 
 def airline_report_lines(report: DataFrame) -> DataFrame:

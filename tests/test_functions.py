@@ -109,3 +109,27 @@ def test_small_helpers(spark):
         T.date_from_parts(F.lit("2015"), F.lit("1"), F.lit("2")),
     ).first()
     assert list(r) == ["NewHope", "EMS", "0000", "2015", None, None, "2015-1-2"]
+
+
+def test_fixed_decimals_round_the_stored_value(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from linewise.functions.format import fixed_decimals
+
+    rng = random.Random(7)
+    values = [25.005, 0.125, 1.005, 2.675, 0.0, 12.5, 99.995, 1e-9, 123456.785, -2.5, -0.125]
+    values += [rng.randint(0, 10**6) / 1000 for _ in range(300)]
+    values += [rng.random() * 100 for _ in range(300)]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    got = df.select("v", fixed_decimals("v", 2).alias("t2"), fixed_decimals("v", 1).alias("t1")).collect()
+
+    def exact(x, places):
+        d = Decimal(x).copy_abs().quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+        return ("-" if x < 0 and d != 0 else "") + str(d)
+
+    for r in got:
+        assert r["t2"] == exact(r["v"], 2), r["v"]
+        assert r["t1"] == exact(r["v"], 1), r["v"]
+    special = spark.createDataFrame([(None,), (float("nan"),)], "v DOUBLE").select(fixed_decimals("v", 2)).collect()
+    assert [r[0] for r in special] == [None, "NaN"]
