@@ -66,11 +66,23 @@ def _classify(
     return parsed.select("line_no", "line", outcome.alias("outcome"), *typed)
 
 
+def _once(lines: DataFrame, **parsed: Column) -> DataFrame:
+    """Attach parsed values to each line, evaluated exactly once per line.
+
+    The values come out of a one-row generator (``inline`` of a one-element
+    array). A plain projection would be inlined by the optimizer into every
+    filter pushed below it, so the validity test would split the line again
+    for each field it checks; a generator's output cannot be pushed through,
+    while filters on the raw line (header and gap tests) still run first.
+    """
+    row = F.struct(*[c.alias(k) for k, c in parsed.items()])
+    return lines.select("line_no", "line", F.inline(F.array(row)))
+
+
 def _split(lines: DataFrame, text: Column | None = None) -> DataFrame:
-    """Attach the comma-split fields as ``_f``; kept as its own projection so the
-    split runs once per line however many fields are read."""
+    """Attach the comma-split fields as ``_f``."""
     src = F.col("line") if text is None else text
-    return lines.select("line_no", "line", T.split_fields(src).alias("_f"))
+    return _once(lines, _f=T.split_fields(src))
 
 
 def _f(i: int) -> Column:
@@ -146,7 +158,7 @@ def _quoted_fields(lines: DataFrame, n: int, count: Column) -> DataFrame:
     """
     ddl = ", ".join(f"c{i} STRING" for i in range(n))
     rec = F.from_csv(F.col("line"), ddl, _CSV_OPTIONS)
-    return lines.select("line_no", "line", rec.alias("_r"), count.alias("_n"))
+    return _once(lines, _r=rec, _n=count)
 
 
 def _r(i: int) -> Column:
