@@ -66,3 +66,12 @@ def ingest_movies_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_ratings_at(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder, L.RATINGS)
+
+
+def scan_text_lines_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Round trip of the text source: the flight lines written as plain text
+    files to a fresh folder and read back as a line table (``line`` only;
+    line numbers are re-derived from file positions)."""
+    out = storage.fresh_folder(spark, "text_lines")
+    L.lines_to_text(L.read_line_table(spark, folder, L.FLIGHTS), out)
+    return L.read_text_lines(spark, out).select("line")

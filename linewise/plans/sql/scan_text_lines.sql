@@ -1,0 +1,2 @@
+-- Text written from the flight line table and read back: the same lines.
+SELECT line FROM flight_lines

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions import numbers as N
 from linewise.functions import text as T
+from linewise.operators.cleaning import has_blank_field, has_gap, is_header_line
 
 VALID = "valid"
 REJECTED = "rejected"
@@ -108,7 +109,7 @@ def ingest_ledger_a(lines: DataFrame, header_token: str = "Account_id") -> Inges
         _f(3).alias("txn_type"),
         amount.alias("amount"),
     ]
-    out = _classify(p, F.col("line").contains(header_token), valid, typed)
+    out = _classify(p, is_header_line(header_token), valid, typed)
     return Ingested(out, ("line_no", "account_id", "name", "year", "txn_type", "amount"))
 
 
@@ -131,7 +132,7 @@ def ingest_ledger_b(lines: DataFrame, header_token: str = "Account_id") -> Inges
         _f(4).alias("txn_type"),
         amount.alias("amount"),
     ]
-    out = _classify(p, F.col("line").contains(header_token), valid, typed)
+    out = _classify(p, is_header_line(header_token), valid, typed)
     return Ingested(
         out, ("line_no", "account_id", "name", "txn_mode", "year", "txn_type", "amount")
     )
@@ -222,8 +223,7 @@ def ingest_calls(lines: DataFrame, header_token: str = "lat") -> Ingested:
         _f(7).alias("address"),
         e.alias("e"),
     ]
-    line = F.col("line")
-    out = _classify(p, line.contains(header_token) | line.contains(",,"), valid, typed)
+    out = _classify(p, is_header_line(header_token) | has_blank_field(), valid, typed)
     return Ingested(
         out,
         ("line_no", "latitude", "longitude", "description", "zip", "category", "called_at",
@@ -254,14 +254,12 @@ def ingest_zipcodes(lines: DataFrame, header_token: str = "zip") -> Ingested:
         tz.alias("timezone"),
         dst.alias("dst"),
     ]
-    out = _classify(p, F.col("line").contains(header_token), valid, typed)
+    out = _classify(p, is_header_line(header_token), valid, typed)
     return Ingested(
         out, ("line_no", "zip", "city", "state", "latitude", "longitude", "timezone", "dst")
     )
 
 
-GAP_PATTERN = "[A-Za-z0-9],{2,}[A-Za-z0-9]"
-
 FLIGHT_COLUMNS = (
     "line_no", "flight_date", "airline", "flight_no", "origin", "dest", "dep_time",
     "dep_delay", "arr_time", "arr_delay", "air_time", "distance",
@@ -270,8 +268,7 @@ FLIGHT_COLUMNS = (
 
 def flight_drop_condition(header_token: str = "YEAR") -> Column:
     """Header lines, and lines with a comma run between two letters or digits."""
-    line = F.col("line")
-    return line.contains(header_token) | line.rlike(GAP_PATTERN)
+    return is_header_line(header_token) | has_gap()
 
 
 def ingest_flights(lines: DataFrame, header_token: str = "YEAR") -> Ingested:
@@ -329,7 +326,7 @@ def ingest_movies(lines: DataFrame, header_token: str = "movieId") -> Ingested:
         T.split_genres(_r(2)).alias("genres"),
         T.title_year(title).alias("year"),
     ]
-    out = _classify(p, F.col("line").contains(header_token), valid, typed)
+    out = _classify(p, is_header_line(header_token), valid, typed)
     return Ingested(out, MOVIE_COLUMNS)
 
 
@@ -353,5 +350,5 @@ def ingest_ratings(lines: DataFrame, header_token: str = "movieId") -> Ingested:
         rating.alias("rating"),
         year.alias("year"),
     ]
-    out = _classify(p, F.col("line").contains(header_token), valid, typed)
+    out = _classify(p, is_header_line(header_token), valid, typed)
     return Ingested(out, ("line_no", "user_id", "movie_id", "rating", "year"))

@@ -133,3 +133,28 @@ def test_fixed_decimals_round_the_stored_value(spark):
         assert r["t1"] == exact(r["v"], 1), r["v"]
     special = spark.createDataFrame([(None,), (float("nan"),)], "v DOUBLE").select(fixed_decimals("v", 2)).collect()
     assert [r[0] for r in special] == [None, "NaN"]
+
+
+def test_cleaning_operators(spark):
+    from conftest import lines_df
+
+    from linewise.operators import cleaning as C
+
+    # Made-up lines for the test.
+    lines = lines_df(spark, ["YEAR,A", "a,,b", "a,b,,", "x,,-1", "ok"])
+    assert [r.line for r in C.drop_header_lines(lines, "YEAR").collect()] == ["a,,b", "a,b,,", "x,,-1", "ok"]
+    assert [r.line for r in C.drop_blank_field_lines(lines).collect()] == ["YEAR,A", "ok"]
+    assert [r.line for r in C.drop_gap_lines(lines).collect()] == ["YEAR,A", "a,b,,", "x,,-1", "ok"]
+    df = spark.createDataFrame(
+        [("1", "2.5", "", ["A", "B"]), ("x", "3", "7", ["A "]), ("2", "4", "", [])],
+        "i STRING, d STRING, t STRING, g ARRAY<STRING>",
+    )
+    valid, rejected = C.cast_columns(df, {"i": "int", "d": "double"})
+    assert [(r.i, r.d) for r in valid.orderBy("i").collect()] == [(1, 2.5), (2, 4.0)]
+    assert [r.i for r in rejected.collect()] == ["x"]
+    filled = C.fill_blank_defaults(df, {"t": "00.000000000"})
+    assert [r.t for r in filled.collect()] == ["00.000000000", "7", "00.000000000"]
+    assert C.filter_array_contains(df, "g", "A").count() == 1
+    assert C.filter_equals(df, i="1", d="2.5").count() == 1
+    assert C.filter_positive(valid, "d").count() == 2
+    assert C.project_columns(df, "i").columns == ["i"]
