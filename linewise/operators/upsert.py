@@ -1,17 +1,22 @@
 """Keyed merges into a versioned parquet table, safe to rerun after a failure.
 
-A table is a folder of committed versions. Version ``k`` lives in
-``<table>/v=<k>/`` and is only visible once its commit record
-``<table>/_commits/v=<k>/`` exists; the record is written after the data,
-so a run that dies half-way leaves an uncommitted version that the next run
-simply overwrites. Each commit record carries caller-defined progress marks
-(for instance the last line number processed per input), which is how an
-incremental job knows what it has already applied.
+Nothing is ever overwritten or deleted. A table folder holds
+
+* ``data/<version>-<attempt>/`` - one folder per write attempt;
+* ``_commits/v=<version>/`` - the commit record of a version, written only
+  after its data and never rewritten; it names the attempt folder and carries
+  caller-defined progress marks (for instance the last line number
+  processed per input).
+
+A run that dies before its commit record leaves an orphan attempt folder
+that no reader looks at; the next run writes a new attempt. Old versions
+stay readable until an operator removes them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,33 +30,52 @@ def _commit_path(table: str) -> str:
     return f"{table.rstrip('/')}/{COMMITS}"
 
 
-def latest_commit(spark: SparkSession, table: str) -> tuple[int, dict] | None:
-    """The newest committed version number and its progress marks, or None."""
+def _read_records(spark: SparkSession, path: str, part: str = "v") -> DataFrame | None:
+    """Small JSON records under ``path`` (``part`` is the partition column), or None if absent."""
     try:
-        commits = spark.read.json(_commit_path(table))
+        return spark.read.schema(f"record STRING, {part} BIGINT").json(path)
     except AnalysisException:
         return None
-    row = commits.orderBy(F.desc("v")).select("v", "marks").first()
+
+
+def latest_commit(spark: SparkSession, table: str) -> tuple[int, dict] | None:
+    """The newest committed version number and its progress marks, or None."""
+    head = _head(spark, table)
+    return None if head is None else (head[0], head[1]["marks"])
+
+
+def _head(spark: SparkSession, table: str) -> tuple[int, dict] | None:
+    records = _read_records(spark, _commit_path(table))
+    if records is None:
+        return None
+    row = records.orderBy(F.desc("v")).first()
     if row is None:
         return None
-    return int(row["v"]), json.loads(row["marks"])
+    return int(row["v"]), json.loads(row["record"])
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest committed version of the table, or None before the first commit."""
-    head = latest_commit(spark, table)
+    head = _head(spark, table)
     if head is None:
         return None
-    return spark.read.parquet(f"{table.rstrip('/')}/v={head[0]}")
+    return spark.read.parquet(f"{table.rstrip('/')}/data/{head[1]['data']}")
 
 
 def commit(spark: SparkSession, table: str, data: DataFrame, marks: dict) -> int:
-    """Write ``data`` as the next version, then its commit record; returns the version."""
-    head = latest_commit(spark, table)
+    """Write ``data`` as the next version, then its commit record; returns the version.
+
+    Two writers racing for one version number cannot both commit: the second
+    record write finds the folder taken and fails.
+    """
+    head = _head(spark, table)
     version = 1 if head is None else head[0] + 1
-    data.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={version}")
-    record = spark.createDataFrame([(json.dumps(marks, sort_keys=True),)], "marks STRING")
-    record.coalesce(1).write.mode("overwrite").json(f"{_commit_path(table)}/v={version}")
+    folder = f"{version}-{uuid.uuid4().hex}"
+    data.write.parquet(f"{table.rstrip('/')}/data/{folder}")
+    record = json.dumps({"marks": marks, "data": folder}, sort_keys=True)
+    spark.createDataFrame([(record,)], "record STRING").coalesce(1).write.json(
+        f"{_commit_path(table)}/v={version}"
+    )
     return version
 
 
@@ -72,3 +96,35 @@ def merge_by_key(
     current = read_current(spark, table)
     stacked = updates if current is None else current.select(*updates.columns).unionByName(updates)
     return commit(spark, table, combine(stacked), marks)
+
+
+def append_batch(spark: SparkSession, table: str, batch_id: int, data: DataFrame) -> bool:
+    """Append one batch to an append-only table exactly once.
+
+    Writes ``data/batch_id=<n>/attempt=<id>/`` and then the write-once marker
+    ``_batches/batch_id=<n>/`` naming that attempt. A batch whose marker
+    exists is skipped, so a replayed batch is never added twice. Returns
+    whether the batch was written.
+    """
+    base = table.rstrip("/")
+    marker = f"{base}/_batches/batch_id={batch_id}"
+    if _read_records(spark, marker) is not None:
+        return False
+    attempt = uuid.uuid4().hex
+    data.write.parquet(f"{base}/data/batch_id={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "record STRING").coalesce(1).write.json(marker)
+    return True
+
+
+def read_appended(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rows of every committed batch of an append-only table (orphan attempts left out)."""
+    base = table.rstrip("/")
+    markers = _read_records(spark, f"{base}/_batches", "batch_id")
+    if markers is None:
+        return None
+    try:
+        data = spark.read.parquet(f"{base}/data")
+    except AnalysisException:
+        return None
+    done = markers.select("batch_id", F.col("record").alias("attempt"))
+    return data.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

@@ -183,8 +183,8 @@ def airline_report_lines(report: DataFrame) -> DataFrame:
 
 
 def write_report_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as text files in ``path``; order is free."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the ``line`` column as text files in a new folder ``path``; order is free."""
+    lines.select("line").write.text(path)
 
 
 def airline_monthly_delays(flights: DataFrame) -> DataFrame:
@@ -292,7 +292,7 @@ def airline_report_text_at(spark: SparkSession, folder: str, output: str | None
 
     output = output or storage.fresh_folder(spark, "airline_report_text")
     rendered = airline_report_lines(airline_delay_report(inputs.flights(spark, folder)))
-    rendered.write.mode("overwrite").parquet(f"{output}/rows")
+    rendered.write.parquet(f"{output}/rows")
     table = spark.read.parquet(f"{output}/rows")
     write_report_lines(table, f"{output}/text")
     return table

@@ -41,7 +41,8 @@ def _out(output: str, name: str) -> str:
 
 
 def _write(df: DataFrame, output: str, name: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(_out(output, name))
+    """Write a result under the output folder (never over an existing one) and read it back."""
+    df.write.parquet(_out(output, name))
     return df.sparkSession.read.parquet(_out(output, name))
 
 

@@ -62,5 +62,5 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def lines_to_text(lines: DataFrame, path: str) -> None:
-    """Write a line table back as plain text files, one line per record."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write a line table as plain text files, one line per record, into a new folder."""
+    lines.select("line").write.text(path)

@@ -50,7 +50,7 @@ def write_ingested(ingested: Ingested, path: str) -> None:
         *[F.when(is_valid, F.col(c)).cast(schema[c]).alias(c) for c in typed],
         F.col("outcome"),
     ]
-    ingested.outcomes.select(*cols).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    ingested.outcomes.select(*cols).write.partitionBy("outcome").parquet(path)
 
 
 def read_valid(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:

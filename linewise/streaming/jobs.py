@@ -8,8 +8,8 @@ Exactly-once results rest on two things:
 
 * the query checkpoint (offsets and aggregation state) lives in a durable
   folder, so a restarted query resumes from the last committed micro-batch;
-* every sink write is idempotent for a given batch id - appends overwrite
-  their own ``batch_id=<n>`` folder, and keyed tables commit versions that
+* every sink write is idempotent for a given batch id - appends write each
+  batch once, guarded by a write-once marker, and keyed tables commit versions that
   record the last batch applied, so a replayed batch is skipped.
 
 Stateful counts use Spark's own state store in ``update`` mode: each
@@ -113,26 +113,28 @@ def flight_stream_ingest(
 ) -> StreamingQuery:
     """Continuously type arriving flight lines; append rows and quarantine rejects.
 
-    Typed rows go to ``table/batch_id=<n>/`` and rejected lines to
-    ``quarantine/batch_id=<n>/``; a replayed batch overwrites its own folders,
-    so restarts neither lose nor double rows.
+    Typed rows are appended to ``table`` and rejected lines to ``quarantine``
+    as write-once batches (:func:`linewise.operators.upsert.append_batch`): a
+    replayed batch finds its marker and is skipped, so restarts neither lose
+    nor double rows, and nothing is overwritten.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             ing = I.ingest_flights(batch)
-            ing.valid.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-            ing.rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            upsert.append_batch(spark, quarantine, batch_id, ing.rejected)
+            upsert.append_batch(spark, table, batch_id, ing.valid)
         finally:
             batch.unpersist()
 
     return _start(lines, checkpoint, handle, "append", available_now, "flight_stream_ingest")
 
 
-def read_appended(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame:
-    """All rows appended by a stream, without the batch bookkeeping column."""
-    return spark.read.parquet(table).select(*columns)
+def read_appended(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame | None:
+    """All rows of the committed batches appended by a stream."""
+    rows = upsert.read_appended(spark, table)
+    return None if rows is None else rows.select(*columns)
 
 
 def incident_counts_stream(

@@ -120,7 +120,7 @@ def test_uncommitted_version_is_ignored_and_replaced(spark, scratch):
     df = spark.createDataFrame([("x", 1)], "k STRING, v BIGINT")
     upsert.commit(spark, table, df, {"m": 1})
     # A run that wrote its data but died before its commit record.
-    spark.createDataFrame([("x", 99)], "k STRING, v BIGINT").write.parquet(f"{table}/v=2")
+    spark.createDataFrame([("x", 99)], "k STRING, v BIGINT").write.parquet(f"{table}/data/2-dead")
     assert upsert.read_current(spark, table).first().v == 1
     upsert.commit(spark, table, spark.createDataFrame([("x", 2)], "k STRING, v BIGINT"), {"m": 2})
     assert upsert.read_current(spark, table).first().v == 2
