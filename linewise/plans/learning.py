@@ -163,22 +163,35 @@ def rating_model_quality(ratings: DataFrame, test_fraction: float = 0.2) -> Data
     )
 
 
-def rating_prediction_model(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+def rating_prediction_model(
+    ratings: DataFrame, movies: DataFrame, n: int = 10, headroom: int = 100
+) -> DataFrame:
     """Top ``n`` recommended movies per user, from factors learned on all ratings.
 
     Columns ``user_id, rank, movie_id, title, predicted_rating``; movies the
-    user already rated are not recommended. Each user's candidate list is
-    ``n`` plus the most movies any user has rated, so removing the rated ones
-    always leaves the exact top ``n`` of the unrated.
+    user already rated are not recommended. Candidates are exact without a
+    large list for everyone: each user first gets ``n + headroom``
+    candidates, which holds the true top ``n`` unrated movies of every user
+    who rated at most ``headroom`` movies; the few heavier raters are scored
+    again with ``n`` plus the most movies any of them rated.
     """
     model = fit_rating_model(ratings)
     seen = ratings.select("user_id", "movie_id").distinct()
-    most_seen = seen.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(n + int(most_seen)).select(
-        "user_id", F.posexplode("recommendations").alias("pos", "rec")
-    ).select("user_id", "pos", F.col("rec.movie_id").alias("movie_id"),
-             F.col("rec.rating").alias("predicted_rating"))
-    unseen = recs.join(seen, ["user_id", "movie_id"], "left_anti")
+    per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
+    heavy = per_user.where(F.col("n_seen") > headroom)
+    most_seen = heavy.agg(F.max("n_seen")).first()[0]
+    light_recs = model.recommendForAllUsers(n + headroom).join(
+        per_user.where(F.col("n_seen") <= headroom), "user_id", "left_semi"
+    )
+    recs = light_recs
+    if most_seen is not None:
+        heavy_recs = model.recommendForUserSubset(heavy.select("user_id"), n + int(most_seen))
+        recs = light_recs.unionByName(heavy_recs)
+    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
+        "user_id", "pos", F.col("rec.movie_id").alias("movie_id"),
+        F.col("rec.rating").alias("predicted_rating"),
+    )
+    unseen = flat.join(seen, ["user_id", "movie_id"], "left_anti")
     ranked = unseen.withColumn(
         "rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos")).cast("int")
     ).where(F.col("rank") <= n)

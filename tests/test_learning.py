@@ -78,3 +78,12 @@ def test_recommendations_are_unseen_and_ranked(spark, sf001):
     assert per_user.where("n != m or n > 5").count() == 0
     quality = learning.rating_model_quality(rt).first()
     assert quality.n_test > 0 and math.isfinite(quality.rmse) and quality.rmse < 2.5
+
+
+def test_recommendations_exact_for_heavy_raters(spark, sf001):
+    rt, mv = inputs.ratings(spark, sf001), inputs.movies(spark, sf001)
+    small = learning.rating_prediction_model(rt, mv, n=5, headroom=3)
+    large = learning.rating_prediction_model(rt, mv, n=5, headroom=10_000)
+    cols = ["user_id", "rank", "movie_id"]
+    assert small.select(cols).exceptAll(large.select(cols)).count() == 0
+    assert large.select(cols).exceptAll(small.select(cols)).count() == 0
