@@ -41,5 +41,27 @@ def test_matches_duckdb(spark, sf001, duck, name):
     assert got == expected
 
 
+ODD_REPORTS = ["ingest_ledger_a", "ingest_ledger_b", "ingest_incidents", "ingest_calls",
+               "ingest_zipcodes", "ingest_flights", "ingest_movies", "ingest_ratings",
+               "account_balances", "incident_types_by_location", "calls_by_city_category",
+               "airline_delay_report", "genre_avg_rating", "duplicate_zip_codes"]
+
+
+@pytest.mark.parametrize("name", ODD_REPORTS)
+def test_odd_tables_match_duckdb(spark, data_root, name):
+    """The small copy with nulls, repeated rows and repeated keys, when present."""
+    import os
+
+    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    if not os.path.isdir(odd):
+        odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the test data")
+    con = duckdb.connect()
+    for t in L.ALL_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{L.line_table_path(odd, t)}')")
+    assert _rows(query(name)(spark, odd).collect()) == _rows(con.execute(ORACLES[name]).fetchall())
+
+
 def test_oracles_cover_the_batch_reports():
     assert len(ORACLES) >= 55
