@@ -126,3 +126,17 @@ def split_genres(text: ColumnOrName) -> Column:
     """Split on a literal ``|`` and drop trailing empty items, keeping order and repeats."""
     trimmed = F.regexp_replace(as_col(text), r"\|+$", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|"))
+
+
+def hour_start(local_time: ColumnOrName) -> Column:
+    """Start of the clock hour of a ``yyyy-MM-dd HH:mm:ss`` local time, as TIMESTAMP_NTZ.
+
+    NULL when the text is not a valid time in exactly that form. No time
+    zone is involved.
+    """
+    c = as_col(local_time)
+    ok = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    parts = F.split(F.regexp_replace(c, "[-: ]", "|"), r"\|")
+    y, mo, d, h, mi, s = (parts[i].cast("int") for i in range(6))
+    valid = ok & F.try_make_timestamp_ntz(y, mo, d, h, mi, s).isNotNull()
+    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, F.lit(0), F.lit(0)))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.functions.text import hour_start
 from linewise.plans import inputs
 
 
@@ -117,3 +118,22 @@ def unmatched_call_zips_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_zip_codes_at(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_zip_codes(inputs.zipcodes(spark, folder))
+
+
+def calls_by_hour_of_day(calls: DataFrame) -> DataFrame:
+    """Valid calls per category and clock hour of the day (0-23), all days together.
+
+    Calls whose time is not a valid ``yyyy-MM-dd HH:mm:ss`` are left out; for
+    staffing by time of day.
+    """
+    hour = F.hour(hour_start(F.col("called_at")))
+    return (
+        calls.select("category", hour.alias("hour"))
+        .where(F.col("hour").isNotNull())
+        .groupBy("category", "hour")
+        .agg(F.count(F.lit(1)).alias("n_calls"))
+    )
+
+
+def calls_by_hour_of_day_at(spark: SparkSession, folder: str) -> DataFrame:
+    return calls_by_hour_of_day(inputs.calls(spark, folder))

@@ -320,3 +320,30 @@ def airport_route_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def airport_route_rank_at(spark: SparkSession, folder: str) -> DataFrame:
     return airport_route_rank(inputs.flights(spark, folder))
+
+
+def delays_by_departure_hour(flights: DataFrame) -> DataFrame:
+    """Per hour of actual departure (0-23): flights, late departures, share late, mean delay.
+
+    The hour is the first two digits of the ``hhmm`` departure time (``0000``
+    for the rewritten ``2400``); flights whose time is not four digits are
+    left out.
+    """
+    hhmm = F.col("dep_time")
+    hour = F.when(hhmm.rlike(r"\A[0-9]{4}\z"), F.substring(hhmm, 1, 2).cast("int"))
+    with_hour = flights.select(hour.alias("hour"), "dep_delay").where(F.col("hour").isNotNull())
+    return with_hour.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(late("dep_delay")).alias("n_delayed"),
+        _late_mean("dep_delay").alias("avg_delay"),
+    ).select(
+        "hour",
+        "n_flights",
+        "n_delayed",
+        (F.col("n_delayed") * 100.0 / F.col("n_flights")).alias("pct_delayed"),
+        "avg_delay",
+    )
+
+
+def delays_by_departure_hour_at(spark: SparkSession, folder: str) -> DataFrame:
+    return delays_by_departure_hour(inputs.flights(spark, folder))

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linewise.operators import upsert
 from linewise.plans import bank
+from linewise.functions.text import hour_start
 from linewise.sources import ingest as I
 from linewise.sources import storage
 from linewise.sources.lines import (
@@ -148,19 +149,6 @@ def incident_counts_stream(
     return _start(counts, checkpoint, handler, "update", available_now, "incident_counts_stream")
 
 
-def call_hour(called_at: Column) -> Column:
-    """Start of the clock hour of a ``yyyy-MM-dd HH:mm:ss`` local time, as TIMESTAMP_NTZ.
-
-    NULL when the text is not a valid time in exactly that form. No time
-    zone is involved.
-    """
-    ok = called_at.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
-    parts = F.split(F.regexp_replace(called_at, "[-: ]", "|"), r"\|")
-    y, mo, d, h, mi, s = (parts[i].cast("int") for i in range(6))
-    valid = ok & F.try_make_timestamp_ntz(y, mo, d, h, mi, s).isNotNull()
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, F.lit(0), F.lit(0)))
-
-
 def calls_hourly_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -176,7 +164,7 @@ def calls_hourly_stream(
     are finalised and their state dropped.
     """
     calls = I.ingest_calls(lines).valid.select(
-        call_hour(F.col("called_at")).alias("hour_start"), "category"
+        hour_start(F.col("called_at")).alias("hour_start"), "category"
     ).where(F.col("hour_start").isNotNull())
     if lateness:
         calls = calls.withWatermark("hour_start", lateness)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from linewise.functions.text import hour_start
 from linewise.plans import bank, crime, inputs
 from linewise.sources import ingest as I
 from linewise.sources import lines as L
@@ -82,7 +83,7 @@ def test_hourly_calls_count_late_lines(spark, sf0001, scratch):
     land(spark, sf0001, L.CALLS, landing, 0, 10**9)
     q = S.calls_hourly_stream(spark, S.stream_lines(spark, f"{landing}/*"), f"{scratch}/t", f"{scratch}/ck")
     q.awaitTermination()
-    calls = inputs.calls(spark, sf0001).select(S.call_hour(F.col("called_at")).alias("hour_start"), "category")
+    calls = inputs.calls(spark, sf0001).select(hour_start(F.col("called_at")).alias("hour_start"), "category")
     exp = calls.where("hour_start is not null").groupBy("hour_start", "category").agg(F.count("*").alias("n_calls"))
     got = S.read_keyed(spark, f"{scratch}/t")
     assert dict(got.dtypes)["hour_start"] == "timestamp_ntz"
@@ -93,5 +94,5 @@ def test_call_hour_parsing(spark):
     df = spark.createDataFrame(
         [("2015-12-10 20:57:44",), ("2015-02-30 01:00:00",), ("2015-3-1 1:2:3",), ("x",)], "s STRING"
     )
-    got = [r[0] for r in df.select(S.call_hour(F.col("s")).cast("string")).collect()]
+    got = [r[0] for r in df.select(hour_start(F.col("s")).cast("string")).collect()]
     assert got == ["2015-12-10 20:00:00", None, None, None]
