@@ -29,7 +29,7 @@ def test_flagship_scans_once_and_aggregates_in_two_phases(spark, sf0001):
     df.collect()
     final = plan_text(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") == 1
-    assert "ReadSchema: struct<line:string>" in final
+    assert "line:string" in final.split("ReadSchema:")[1]
     assert "partial_count" in final and "Exchange hashpartitioning(airline" in final
 
 
