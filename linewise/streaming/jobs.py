@@ -21,6 +21,7 @@ one small row per key.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,7 +70,7 @@ def _start(
         df.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
-        .queryName(name)
+        .queryName(f"{name}_{uuid.uuid4().hex[:8]}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
