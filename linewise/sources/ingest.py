@@ -29,6 +29,15 @@ VALID = "valid"
 REJECTED = "rejected"
 DROPPED = "dropped"
 
+LEDGER_A_COLUMNS = ("line_no", "account_id", "name", "year", "txn_type", "amount")
+LEDGER_B_COLUMNS = ("line_no", "account_id", "name", "txn_mode", "year", "txn_type", "amount")
+CALL_COLUMNS = (
+    "line_no", "latitude", "longitude", "description", "zip", "category", "called_at",
+    "township", "address", "e",
+)
+ZIPCODE_COLUMNS = ("line_no", "zip", "city", "state", "latitude", "longitude", "timezone", "dst")
+RATING_COLUMNS = ("line_no", "user_id", "movie_id", "rating", "year")
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -58,17 +67,45 @@ class Ingested:
         return self.outcomes.where(F.col("outcome") == DROPPED).select("line_no", "line")
 
 
+@dataclass(frozen=True)
+class _Spec:
+    """The expressions of one ingestion job, independent of any input."""
+
+    parse: Column
+    outcome: Column
+    typed: tuple[Column, ...]
+    columns: tuple[str, ...]
+
+
+# Expressions are plain unresolved Columns, so each job builds them once per
+# process and applies them to any number of inputs.
+_SPECS: dict[tuple, _Spec] = {}
+
+
+def _cached(key: tuple, build) -> _Spec:
+    spec = _SPECS.get(key)
+    if spec is None:
+        spec = _SPECS[key] = build()
+    return spec
+
+
+def _apply(lines: DataFrame, spec: _Spec) -> Ingested:
+    parsed = lines.select("line_no", "line", spec.parse)
+    out = parsed.select("line_no", "line", spec.outcome.alias("outcome"), *spec.typed)
+    return Ingested(out, spec.columns)
+
+
 def _classify(
-    parsed: DataFrame, dropped: Column, valid: Column, typed: list[Column]
-) -> DataFrame:
+    parse: Column, dropped: Column, valid: Column, typed: list[Column], columns: tuple[str, ...]
+) -> _Spec:
     outcome = (
         F.when(dropped, F.lit(DROPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(REJECTED))
     )
-    return parsed.select("line_no", "line", outcome.alias("outcome"), *typed)
+    return _Spec(parse, outcome, tuple(typed), tuple(columns))
 
 
-def _once(lines: DataFrame, **parsed: Column) -> DataFrame:
-    """Attach parsed values to each line, evaluated exactly once per line.
+def _once(**parsed: Column) -> Column:
+    """A generator attaching parsed values to each line, evaluated exactly once per line.
 
     The values come out of a one-row generator (``inline`` of a one-element
     array). A plain projection would be inlined by the optimizer into every
@@ -77,13 +114,13 @@ def _once(lines: DataFrame, **parsed: Column) -> DataFrame:
     while filters on the raw line (header and gap tests) still run first.
     """
     row = F.struct(*[c.alias(k) for k, c in parsed.items()])
-    return lines.select("line_no", "line", F.inline(F.array(row)))
+    return F.inline(F.array(row))
 
 
-def _split(lines: DataFrame, text: Column | None = None) -> DataFrame:
-    """Attach the comma-split fields as ``_f``."""
+def _split(text: Column | None = None) -> Column:
+    """Parse that attaches the comma-split fields as ``_f``."""
     src = F.col("line") if text is None else text
-    return _once(lines, _f=T.split_fields(src))
+    return _once(_f=T.split_fields(src))
 
 
 def _f(i: int) -> Column:
@@ -99,18 +136,21 @@ def ingest_ledger_a(lines: DataFrame, header_token: str = "Account_id") -> Inges
     and cents are lost (``$12.99`` gives 12, ``$1,200`` gives 1). A line needs
     five fields, a date of at least four characters and a digit in the amount.
     """
-    p = _split(lines)
-    amount = T.first_digit_run(_f(4))
-    valid = (F.size(F.col("_f")) >= 5) & (F.length(_f(2)) >= 4) & amount.isNotNull()
-    typed = [
-        _f(0).alias("account_id"),
-        _f(1).alias("name"),
-        T.last_chars(_f(2), 4).alias("year"),
-        _f(3).alias("txn_type"),
-        amount.alias("amount"),
-    ]
-    out = _classify(p, is_header_line(header_token), valid, typed)
-    return Ingested(out, ("line_no", "account_id", "name", "year", "txn_type", "amount"))
+
+    def build() -> _Spec:
+        p = _split()
+        amount = T.first_digit_run(_f(4))
+        valid = (F.size(F.col("_f")) >= 5) & (F.length(_f(2)) >= 4) & amount.isNotNull()
+        typed = [
+            _f(0).alias("account_id"),
+            _f(1).alias("name"),
+            T.last_chars(_f(2), 4).alias("year"),
+            _f(3).alias("txn_type"),
+            amount.alias("amount"),
+        ]
+        return _classify(p, is_header_line(header_token), valid, typed, LEDGER_A_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_ledger_a", header_token), build))
 
 
 def ingest_ledger_b(lines: DataFrame, header_token: str = "Account_id") -> Ingested:
@@ -121,21 +161,22 @@ def ingest_ledger_b(lines: DataFrame, header_token: str = "Account_id") -> Inges
     ``$1 001`` gives 1001, ``500`` gives 0, ``$-5`` gives -5, ``$12.50`` is
     rejected.
     """
-    p = _split(lines)
-    amount = N.as_integer(T.drop_first_char_and_space(_f(5)), "bigint")
-    valid = (F.size(F.col("_f")) >= 6) & (F.length(_f(3)) >= 4) & amount.isNotNull()
-    typed = [
-        _f(0).alias("account_id"),
-        _f(1).alias("name"),
-        _f(2).alias("txn_mode"),
-        T.last_chars(_f(3), 4).alias("year"),
-        _f(4).alias("txn_type"),
-        amount.alias("amount"),
-    ]
-    out = _classify(p, is_header_line(header_token), valid, typed)
-    return Ingested(
-        out, ("line_no", "account_id", "name", "txn_mode", "year", "txn_type", "amount")
-    )
+
+    def build() -> _Spec:
+        p = _split()
+        amount = N.as_integer(T.drop_first_char_and_space(_f(5)), "bigint")
+        valid = (F.size(F.col("_f")) >= 6) & (F.length(_f(3)) >= 4) & amount.isNotNull()
+        typed = [
+            _f(0).alias("account_id"),
+            _f(1).alias("name"),
+            _f(2).alias("txn_mode"),
+            T.last_chars(_f(3), 4).alias("year"),
+            _f(4).alias("txn_type"),
+            amount.alias("amount"),
+        ]
+        return _classify(p, is_header_line(header_token), valid, typed, LEDGER_B_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_ledger_b", header_token), build))
 
 
 INCIDENT_FIELDS = (
@@ -151,7 +192,7 @@ BLANK_COORDINATE = "00.000000000"
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
-def _quoted_fields(lines: DataFrame, n: int, count: Column) -> DataFrame:
+def _quoted_fields(n: int, count: Column) -> Column:
     """Quote-aware split into ``c0..c{n-1}`` using Spark's CSV parser.
 
     Commas inside double quotes do not split, enclosing quotes are removed and
@@ -159,7 +200,7 @@ def _quoted_fields(lines: DataFrame, n: int, count: Column) -> DataFrame:
     """
     ddl = ", ".join(f"c{i} STRING" for i in range(n))
     rec = F.from_csv(F.col("line"), ddl, _CSV_OPTIONS)
-    return _once(lines, _r=rec, _n=count)
+    return _once(_r=rec, _n=count)
 
 
 def _r(i: int) -> Column:
@@ -174,26 +215,29 @@ def ingest_incidents(lines: DataFrame) -> Ingested:
     fields are kept verbatim, the blank location as ''. Fewer than 22 fields
     rejects the line; later fields are ignored.
     """
-    p = _quoted_fields(lines, 22, T.quoted_field_count("line"))
-    typed, checks = [], [F.col("_n") >= 22]
-    for i, name in enumerate(INCIDENT_FIELDS):
-        raw = _r(i)
-        if name in _INCIDENT_INTS:
-            value = N.as_integer(raw)
-            checks.append(value.isNotNull())
-        elif name in _INCIDENT_ZERO_INTS:
-            value = F.when(raw == "", F.lit(0)).otherwise(N.as_integer(raw))
-            checks.append(value.isNotNull())
-        elif name in _INCIDENT_BLANK_COORD:
-            value = F.when(raw == "", F.lit(BLANK_COORDINATE)).otherwise(raw)
-        else:
-            value = raw
-        typed.append(value.alias(name))
-    valid = checks[0]
-    for c in checks[1:]:
-        valid = valid & c
-    out = _classify(p, F.lit(False), valid, typed)
-    return Ingested(out, ("line_no",) + INCIDENT_FIELDS)
+
+    def build() -> _Spec:
+        p = _quoted_fields(22, T.quoted_field_count("line"))
+        typed, checks = [], [F.col("_n") >= 22]
+        for i, name in enumerate(INCIDENT_FIELDS):
+            raw = _r(i)
+            if name in _INCIDENT_INTS:
+                value = N.as_integer(raw)
+                checks.append(value.isNotNull())
+            elif name in _INCIDENT_ZERO_INTS:
+                value = F.when(raw == "", F.lit(0)).otherwise(N.as_integer(raw))
+                checks.append(value.isNotNull())
+            elif name in _INCIDENT_BLANK_COORD:
+                value = F.when(raw == "", F.lit(BLANK_COORDINATE)).otherwise(raw)
+            else:
+                value = raw
+            typed.append(value.alias(name))
+        valid = checks[0]
+        for c in checks[1:]:
+            valid = valid & c
+        return _classify(p, F.lit(False), valid, typed, ("line_no",) + INCIDENT_FIELDS)
+
+    return _apply(lines, _cached(("ingest_incidents",), build))
 
 
 def ingest_calls(lines: DataFrame, header_token: str = "lat") -> Ingested:
@@ -204,31 +248,31 @@ def ingest_calls(lines: DataFrame, header_token: str = "lat") -> Ingested:
     to its text before the first colon, untrimmed; a title with no colon
     rejects the line.
     """
-    p = _split(lines)
-    lat, lon = N.as_decimal(_f(0)), N.as_decimal(_f(1))
-    zip_code, e = N.as_integer(_f(3)), N.as_integer(_f(8))
-    category = T.before_first(_f(4), ":")
-    valid = (
-        (F.size(F.col("_f")) >= 9) & lat.isNotNull() & lon.isNotNull() & zip_code.isNotNull()
-        & e.isNotNull() & category.isNotNull()
-    )
-    typed = [
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        _f(2).alias("description"),
-        zip_code.alias("zip"),
-        category.alias("category"),
-        _f(5).alias("called_at"),
-        _f(6).alias("township"),
-        _f(7).alias("address"),
-        e.alias("e"),
-    ]
-    out = _classify(p, is_header_line(header_token) | has_blank_field(), valid, typed)
-    return Ingested(
-        out,
-        ("line_no", "latitude", "longitude", "description", "zip", "category", "called_at",
-         "township", "address", "e"),
-    )
+
+    def build() -> _Spec:
+        p = _split()
+        lat, lon = N.as_decimal(_f(0)), N.as_decimal(_f(1))
+        zip_code, e = N.as_integer(_f(3)), N.as_integer(_f(8))
+        category = T.before_first(_f(4), ":")
+        valid = (
+            (F.size(F.col("_f")) >= 9) & lat.isNotNull() & lon.isNotNull() & zip_code.isNotNull()
+            & e.isNotNull() & category.isNotNull()
+        )
+        typed = [
+            lat.alias("latitude"),
+            lon.alias("longitude"),
+            _f(2).alias("description"),
+            zip_code.alias("zip"),
+            category.alias("category"),
+            _f(5).alias("called_at"),
+            _f(6).alias("township"),
+            _f(7).alias("address"),
+            e.alias("e"),
+        ]
+        dropped = is_header_line(header_token) | has_blank_field()
+        return _classify(p, dropped, valid, typed, CALL_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_calls", header_token), build))
 
 
 def ingest_zipcodes(lines: DataFrame, header_token: str = "zip") -> Ingested:
@@ -238,26 +282,27 @@ def ingest_zipcodes(lines: DataFrame, header_token: str = "zip") -> Ingested:
     ``NewHope``), then the line is split on commas. Zips lose leading zeros;
     a zip listed twice gives two rows.
     """
-    p = _split(lines, T.remove_quotes_and_spaces("line"))
-    zip_code, tz, dst = N.as_integer(_f(0)), N.as_integer(_f(5)), N.as_integer(_f(6))
-    lat, lon = N.as_decimal(_f(3)), N.as_decimal(_f(4))
-    valid = (
-        (F.size(F.col("_f")) >= 7) & zip_code.isNotNull() & tz.isNotNull() & dst.isNotNull()
-        & lat.isNotNull() & lon.isNotNull()
-    )
-    typed = [
-        zip_code.alias("zip"),
-        _f(1).alias("city"),
-        _f(2).alias("state"),
-        lat.alias("latitude"),
-        lon.alias("longitude"),
-        tz.alias("timezone"),
-        dst.alias("dst"),
-    ]
-    out = _classify(p, is_header_line(header_token), valid, typed)
-    return Ingested(
-        out, ("line_no", "zip", "city", "state", "latitude", "longitude", "timezone", "dst")
-    )
+
+    def build() -> _Spec:
+        p = _split(T.remove_quotes_and_spaces("line"))
+        zip_code, tz, dst = N.as_integer(_f(0)), N.as_integer(_f(5)), N.as_integer(_f(6))
+        lat, lon = N.as_decimal(_f(3)), N.as_decimal(_f(4))
+        valid = (
+            (F.size(F.col("_f")) >= 7) & zip_code.isNotNull() & tz.isNotNull() & dst.isNotNull()
+            & lat.isNotNull() & lon.isNotNull()
+        )
+        typed = [
+            zip_code.alias("zip"),
+            _f(1).alias("city"),
+            _f(2).alias("state"),
+            lat.alias("latitude"),
+            lon.alias("longitude"),
+            tz.alias("timezone"),
+            dst.alias("dst"),
+        ]
+        return _classify(p, is_header_line(header_token), valid, typed, ZIPCODE_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_zipcodes", header_token), build))
 
 
 FLIGHT_COLUMNS = (
@@ -279,28 +324,31 @@ def ingest_flights(lines: DataFrame, header_token: str = "YEAR") -> Ingested:
     needs 23 fields with decimal departure delay, air time, distance and
     arrival delay. Times of ``2400`` become ``0000`` without moving the date.
     """
-    p = _split(lines)
-    dep_delay, air_time = N.as_decimal(_f(11)), N.as_decimal(_f(16))
-    distance, arr_delay = N.as_decimal(_f(17)), N.as_decimal(_f(22))
-    valid = (
-        (F.size(F.col("_f")) >= 23) & dep_delay.isNotNull() & air_time.isNotNull()
-        & distance.isNotNull() & arr_delay.isNotNull()
-    )
-    typed = [
-        T.date_from_parts(_f(0), _f(1), _f(2)).alias("flight_date"),
-        _f(4).alias("airline"),
-        _f(5).alias("flight_no"),
-        _f(7).alias("origin"),
-        _f(8).alias("dest"),
-        T.normalize_midnight(_f(10)).alias("dep_time"),
-        dep_delay.alias("dep_delay"),
-        T.normalize_midnight(_f(21)).alias("arr_time"),
-        arr_delay.alias("arr_delay"),
-        air_time.alias("air_time"),
-        distance.alias("distance"),
-    ]
-    out = _classify(p, flight_drop_condition(header_token), valid, typed)
-    return Ingested(out, FLIGHT_COLUMNS)
+
+    def build() -> _Spec:
+        p = _split()
+        dep_delay, air_time = N.as_decimal(_f(11)), N.as_decimal(_f(16))
+        distance, arr_delay = N.as_decimal(_f(17)), N.as_decimal(_f(22))
+        valid = (
+            (F.size(F.col("_f")) >= 23) & dep_delay.isNotNull() & air_time.isNotNull()
+            & distance.isNotNull() & arr_delay.isNotNull()
+        )
+        typed = [
+            T.date_from_parts(_f(0), _f(1), _f(2)).alias("flight_date"),
+            _f(4).alias("airline"),
+            _f(5).alias("flight_no"),
+            _f(7).alias("origin"),
+            _f(8).alias("dest"),
+            T.normalize_midnight(_f(10)).alias("dep_time"),
+            dep_delay.alias("dep_delay"),
+            T.normalize_midnight(_f(21)).alias("arr_time"),
+            arr_delay.alias("arr_delay"),
+            air_time.alias("air_time"),
+            distance.alias("distance"),
+        ]
+        return _classify(p, flight_drop_condition(header_token), valid, typed, FLIGHT_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_flights", header_token), build))
 
 
 MOVIE_COLUMNS = ("line_no", "movie_id", "title", "genres", "year")
@@ -314,20 +362,23 @@ def ingest_movies(lines: DataFrame, header_token: str = "movieId") -> Ingested:
     needs three non-trailing-empty fields, an integer id and a trimmed title
     of at least five characters.
     """
-    p = _quoted_fields(lines, 3, T.quoted_last_filled("line"))
-    movie_id = N.as_integer(_r(0))
-    title = _r(1)
-    valid = (
-        (F.col("_n") >= 3) & movie_id.isNotNull() & (F.length(T.strip_control(title)) >= 5)
-    )
-    typed = [
-        movie_id.alias("movie_id"),
-        title.alias("title"),
-        T.split_genres(_r(2)).alias("genres"),
-        T.title_year(title).alias("year"),
-    ]
-    out = _classify(p, is_header_line(header_token), valid, typed)
-    return Ingested(out, MOVIE_COLUMNS)
+
+    def build() -> _Spec:
+        p = _quoted_fields(3, T.quoted_last_filled("line"))
+        movie_id = N.as_integer(_r(0))
+        title = _r(1)
+        valid = (
+            (F.col("_n") >= 3) & movie_id.isNotNull() & (F.length(T.strip_control(title)) >= 5)
+        )
+        typed = [
+            movie_id.alias("movie_id"),
+            title.alias("title"),
+            T.split_genres(_r(2)).alias("genres"),
+            T.title_year(title).alias("year"),
+        ]
+        return _classify(p, is_header_line(header_token), valid, typed, MOVIE_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_movies", header_token), build))
 
 
 def ingest_ratings(lines: DataFrame, header_token: str = "movieId") -> Ingested:
@@ -336,19 +387,23 @@ def ingest_ratings(lines: DataFrame, header_token: str = "movieId") -> Ingested:
     The year is the UTC calendar year of the epoch-seconds timestamp, as
     four-digit text. Movie ids are not checked against the catalogue.
     """
-    p = _split(lines)
-    user_id, movie_id = N.as_integer(_f(0)), N.as_integer(_f(1))
-    rating, seconds = N.as_decimal(_f(2)), N.as_integer(_f(3), "bigint")
-    year = T.epoch_seconds_year(seconds)
-    valid = (
-        (F.size(F.col("_f")) >= 4) & user_id.isNotNull() & movie_id.isNotNull() & rating.isNotNull()
-        & year.isNotNull()
-    )
-    typed = [
-        user_id.alias("user_id"),
-        movie_id.alias("movie_id"),
-        rating.alias("rating"),
-        year.alias("year"),
-    ]
-    out = _classify(p, is_header_line(header_token), valid, typed)
-    return Ingested(out, ("line_no", "user_id", "movie_id", "rating", "year"))
+
+    def build() -> _Spec:
+        p = _split()
+        user_id, movie_id = N.as_integer(_f(0)), N.as_integer(_f(1))
+        rating, seconds = N.as_decimal(_f(2)), N.as_integer(_f(3), "bigint")
+        year = T.epoch_seconds_year(seconds)
+        valid = (
+            (F.size(F.col("_f")) >= 4) & user_id.isNotNull() & movie_id.isNotNull()
+            & rating.isNotNull()
+            & year.isNotNull()
+        )
+        typed = [
+            user_id.alias("user_id"),
+            movie_id.alias("movie_id"),
+            rating.alias("rating"),
+            year.alias("year"),
+        ]
+        return _classify(p, is_header_line(header_token), valid, typed, RATING_COLUMNS)
+
+    return _apply(lines, _cached(("ingest_ratings", header_token), build))
