@@ -6,7 +6,7 @@ out and a zip listed k times counts its calls k times.
 The count reports never join raw calls: calls are first counted per
 (zip, category) with a map-side combine, which also absorbs the zip that
 takes a large share of all calls, and only those counts meet the zip table.
-The zip table is a fixed reference file; the join strategy is left to the
+The zip table is a fixed lookup file; the join strategy is left to the
 planner, whose broadcast threshold (and adaptive execution's runtime size)
 is the size check.
 """

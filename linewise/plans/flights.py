@@ -37,8 +37,8 @@ AIRLINE_NAMES = {
     "VX": "virgin America",
 }
 
-# Cap used by the reference-parity variant of the flagship report.
-PARITY_ROW_CAP = 400_000
+# Row cap of the capped flagship report: the first 400,000 kept lines.
+FIRST_LINES_CAP = 400_000
 
 
 def airline_name(code: Column) -> Column:
@@ -131,7 +131,7 @@ def airline_delay_report(flights: DataFrame) -> DataFrame:
     )
 
 
-def cap_kept_lines(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
+def cap_kept_lines(lines: DataFrame, cap: int = FIRST_LINES_CAP) -> DataFrame:
     """Flight lines up to the ``cap``-th kept line in line_no order.
 
     Kept means past the header and gap filters; kept lines that then fail to
@@ -145,12 +145,12 @@ def cap_kept_lines(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
     return lines.where(F.col("line_no") <= F.lit(cut))
 
 
-def capped_flights(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
+def capped_flights(lines: DataFrame, cap: int = FIRST_LINES_CAP) -> DataFrame:
     """Valid flights among the first ``cap`` kept lines in line_no order."""
     return I.ingest_flights(cap_kept_lines(lines, cap)).valid
 
 
-def airline_delay_report_capped(lines: DataFrame, cap: int = PARITY_ROW_CAP) -> DataFrame:
+def airline_delay_report_capped(lines: DataFrame, cap: int = FIRST_LINES_CAP) -> DataFrame:
     """The flagship report over the first ``cap`` kept lines only."""
     return airline_delay_report(capped_flights(lines, cap))
 

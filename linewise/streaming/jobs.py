@@ -85,16 +85,20 @@ def _keyed_upsert_handler(
         head = upsert.latest_commit(spark, table)
         if head is not None and head[1].get("batch", -1) >= batch_id:
             return
-        if batch.isEmpty():
-            return
-        rows = finish(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        cols = [c for c in rows.columns if c not in key]
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            rows = finish(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            cols = [c for c in rows.columns if c not in key]
 
-        def newest(stacked: DataFrame) -> DataFrame:
-            latest = F.max_by(F.struct(*cols), "_batch").alias("_r")
-            return stacked.groupBy(*key).agg(latest).select(*key, *[f"_r.{c}" for c in cols])
+            def newest(stacked: DataFrame) -> DataFrame:
+                latest = F.max_by(F.struct(*cols), "_batch").alias("_r")
+                return stacked.groupBy(*key).agg(latest).select(*key, *[f"_r.{c}" for c in cols])
 
-        upsert.merge_by_key(spark, table, rows, key, newest, {"batch": batch_id})
+            upsert.merge_by_key(spark, table, rows, key, newest, {"batch": batch_id})
+        finally:
+            batch.unpersist()
 
     return handle
 
