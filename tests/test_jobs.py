@@ -137,3 +137,21 @@ def test_catalog_upsert_later_listing_wins(spark, scratch):
     assert upserts.movie_catalog_upsert(spark, table, lines_df(spark, later)) is None
     got = {r.movie_id: (r.line_no, list(r.genres)) for r in upsert.read_current(spark, table).collect()}
     assert got == {1: (3, ["Comedy", "Drama"]), 2: (2, ["War"])}
+
+
+def test_jobs_read_raw_text_files(spark, sf0001, scratch):
+    src = L.read_line_table(spark, sf0001, L.INCIDENTS)
+    L.lines_to_text(src, f"{scratch}/incidents_text")
+    from_text = jobs.crime_report_job(spark, f"{scratch}/incidents_text", f"{scratch}/a", text=True)
+    from_table = jobs.crime_report_job(spark, L.line_table_path(sf0001, L.INCIDENTS), f"{scratch}/b")
+    assert same(from_text, from_table)
+    back = L.read_text_lines(spark, f"{scratch}/incidents_text")
+    assert same(back.select("line"), src.select("line"))
+    assert back.select("line_no").distinct().count() == back.count()
+
+
+def test_job_refuses_to_write_over_existing_output(spark, sf0001, scratch):
+    path = L.line_table_path(sf0001, L.FLIGHTS)
+    jobs.flight_delay_job(spark, path, f"{scratch}/out")
+    with pytest.raises(Exception):
+        jobs.flight_delay_job(spark, path, f"{scratch}/out")
