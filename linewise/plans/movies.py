@@ -117,9 +117,13 @@ def top_movies_by_rating_count(ratings: DataFrame, catalog: DataFrame, n: int =
 
 
 def rating_value_histogram(ratings: DataFrame) -> DataFrame:
-    """Rows per rating value and their share of all valid rows."""
+    """Rows per rating value and their share of all valid rows.
+
+    The total is a scalar subquery over the per-value counts, which reuses
+    their shuffle instead of scanning the ratings again.
+    """
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
-    total = F.sum("n_ratings").over(Window.partitionBy())
+    total = counts.agg(F.sum("n_ratings")).scalar()
     return counts.select("rating", "n_ratings", (F.col("n_ratings") / total).alias("share"))
 
 
