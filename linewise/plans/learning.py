@@ -214,3 +214,7 @@ def flight_delay_classifier_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_prediction_model_at(spark: SparkSession, folder: str) -> DataFrame:
     return rating_prediction_model(inputs.ratings(spark, folder), inputs.movies(spark, folder))
+
+
+def rating_model_quality_at(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_model_quality(inputs.ratings(spark, folder))
