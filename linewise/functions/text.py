@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from linewise.functions._col import ColumnOrName, as_col
 
-# Characters U+0000 to U+0020: what Java's String.trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020: what Java's String.trim removes. The anchors
+# are \A and \z: a bare $ would also match before a final line terminator
+# such as \r or U+2028, which is data here.
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def split_fields(line: ColumnOrName, sep: str = ",") -> Column:
@@ -24,7 +26,7 @@ def split_fields(line: ColumnOrName, sep: str = ",") -> Column:
     gives one empty field.
     """
     esc = "\\" + sep if sep in r".|*+?()[]{}^$\\" else sep
-    trimmed = F.regexp_replace(as_col(line), f"(?:{esc})+$", "")
+    trimmed = F.regexp_replace(as_col(line), f"(?:{esc})+\\z", "")
     return F.split(trimmed, esc)
 
 
@@ -46,7 +48,7 @@ def quoted_field_count(line: ColumnOrName) -> Column:
 
 def quoted_last_filled(line: ColumnOrName) -> Column:
     """Field count after dropping trailing empty fields, for quote-aware lines."""
-    return quoted_field_count(F.regexp_replace(as_col(line), ",+$", ""))
+    return quoted_field_count(F.regexp_replace(as_col(line), r",+\z", ""))
 
 
 def strip_control(text: ColumnOrName) -> Column:
@@ -124,7 +126,7 @@ def normalize_midnight(hhmm: ColumnOrName) -> Column:
 
 def split_genres(text: ColumnOrName) -> Column:
     """Split on a literal ``|`` and drop trailing empty items, keeping order and repeats."""
-    trimmed = F.regexp_replace(as_col(text), r"\|+$", "")
+    trimmed = F.regexp_replace(as_col(text), r"\|+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|"))
 
 
