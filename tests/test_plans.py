@@ -45,3 +45,27 @@ def test_calls_are_counted_before_the_zip_join(spark, sf0001):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join Inner")
     assert "Aggregate [zip" in text[join_at:]
+
+
+def _joins_aggregated_inputs(df, key: str) -> bool:
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    join_at = text.index("Join Inner")
+    return f"Aggregate [{key}" in text[join_at:]
+
+
+def test_pair_average_never_builds_pairs(spark, sf0001):
+    from linewise.plans import bank
+
+    a, b = inputs.ledgers(spark, sf0001)
+    df = bank.ledger_pair_average(a, b)
+    assert _joins_aggregated_inputs(df, "account_id")
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Aggregate [account_id") == 2
+
+
+def test_genre_ratings_reduce_ratings_before_the_catalogue_join(spark, sf0001):
+    from linewise.plans import movies
+
+    rt, mv = inputs.ratings(spark, sf0001), inputs.movies(spark, sf0001)
+    df = movies.genre_avg_rating(rt, movies.current_catalog(mv))
+    assert _joins_aggregated_inputs(df, "movie_id")
