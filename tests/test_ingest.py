@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from conftest import lines_df
 from pyspark.sql import functions as F
@@ -198,3 +200,40 @@ def test_outcomes_do_not_depend_on_partitioning(spark, sf001):
     a = I.ingest_flights(lines).valid
     b = I.ingest_flights(lines.repartition(7, F.rand(3))).valid
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_written_outcomes_round_trip(spark, sf0001, tmp_path):
+    from linewise.sources import storage
+
+    ing = I.ingest_movies(L.read_line_table(spark, sf0001, L.MOVIES))
+    path = str(tmp_path / "movies")
+    storage.write_ingested(ing, path)
+    valid = storage.read_valid(spark, path, ing.columns)
+    assert valid.exceptAll(ing.valid).count() == 0 and ing.valid.exceptAll(valid).count() == 0
+    rejected = storage.read_rejected(spark, path)
+    assert rejected.exceptAll(ing.rejected).count() == 0 and ing.rejected.exceptAll(rejected).count() == 0
+
+
+def test_row_cap_counts_kept_lines_that_are_rejected(spark):
+    from linewise.plans import flights
+
+    # Made-up flight lines for the test: headers, gapped and untypable lines mixed in.
+    good = "2015,1,2,5,{c},10,N1,JFK,LAX,0900,0905,{d},10,0910,300,290,270,2475,1200,5,1230,1235,5,0,0"
+    texts = []
+    for i in range(60):
+        if i % 7 == 0:
+            texts.append("YEAR,MONTH,DAY")
+        elif i % 5 == 0:
+            texts.append("2015,1,2,5,AA,10,N1,JFK,,,0905")
+        elif i % 3 == 0:
+            texts.append(good.format(c="UA", d="N/A"))
+        else:
+            texts.append(good.format(c="AA" if i % 2 else "DL", d=str(i - 30)))
+    lines = lines_df(spark, texts)
+    for cap in (1, 10, 25, 1000):
+        kept = [(n, t) for n, t in enumerate(texts)
+                if "YEAR" not in t and not re.search("[A-Za-z0-9],{2,}[A-Za-z0-9]", t)][:cap]
+        cut = {n for n, _ in kept}
+        expected = I.ingest_flights(lines.where(F.col("line_no").isin(list(cut)))).valid
+        got = flights.capped_flights(lines, cap)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
