@@ -65,3 +65,18 @@ def test_odd_tables_match_duckdb(spark, data_root, name):
 
 def test_oracles_cover_the_batch_reports():
     assert len(ORACLES) >= 55
+
+
+@pytest.mark.parametrize("name", ["ingest_ledger_a", "ingest_ledger_b", "ingest_incidents", "ingest_calls",
+                                  "ingest_zipcodes", "ingest_flights", "ingest_movies", "ingest_ratings",
+                                  "airline_report_text"])
+def test_results_do_not_depend_on_ansi_mode(spark, sf0001, name):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = _rows(query(name)(spark, sf0001).collect())
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = _rows(query(name)(spark, sf0001).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert strict == lenient
