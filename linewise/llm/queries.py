@@ -2,11 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linewise.llm.mixing import words_taken
+from linewise.llm.packing import pack_documents
+from linewise.llm.personal_data import span_digest
+from linewise.llm.quality import score_quality
 from linewise.llm.shingle_join import near_duplicates
 
 
+def fold(folds: int) -> Column:
+    """A fixed random fold of each document, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
+def word_tokenizer() -> str:
+    """The word-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes from each document."""
+    return words_taken(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; fold 2 of 4 is held out of training."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold(4) != 2)
+    scores = score_quality(spark.read.parquet(f"{folder}/documents.parquet"),
+                           labels.select("doc_id", F.col("quality").alias("label")))
+    return scores.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place and checksum of each piece of the packed documents."""
+    pieces = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in each document."""
+    return span_digest(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shingle count and near-duplicate component."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

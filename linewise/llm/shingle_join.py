@@ -8,8 +8,8 @@ quarter or so of each. Documents with equal sets are one node, so copies cost on
 1. One scan profiles every document and counts shingles in a fixed table of bins, which
    fixes the rare-first order.
 2. A second scan emits the prefix shingles. Under each shingle the nodes are ordered by
-   set size, and only neighbours are compared; this joins large groups of near copies
-   without all their pairs.
+   set size, and each is compared with the last one before it that can open a match; this
+   joins large groups of near copies without all their pairs.
 3. Nodes that share a prefix shingle but are still in different components are compared
    too, so no link between components is lost.
 
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from linewise.llm.components import connected_components
 from linewise.llm.kernels import chunks, mix, shingle_sets
 from linewise.llm.store import stored
+from linewise.llm.tallies import added, parts
 
 BIN_BITS = 20
 SKETCH_BITS = 1024
-PART = 1 << 14
 
 PROFILE = "doc_id BIGINT, n_shingles BIGINT, node BIGINT, sketch ARRAY<BIGINT>, part INT, counts BINARY"
 
@@ -66,29 +66,14 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.nulls(len(sets), pa.int32()),
                 pa.nulls(len(sets), pa.binary()),
             ], names)
-    parts = [i for i in range(len(counts) // PART) if counts[i * PART:(i + 1) * PART].any()]
-    blank = [pa.nulls(len(parts), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
-    packed = [counts[i * PART:(i + 1) * PART].tobytes() for i in parts]
-    yield pa.RecordBatch.from_arrays([*blank, pa.array(parts, pa.int32()), pa.array(packed, pa.binary())], names)
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
-        ["part", "counts"],
-    )
+    packed = parts(counts)
+    blank = [pa.nulls(len(packed), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+    yield pa.RecordBatch.from_arrays([*blank, *packed.columns], names)
 
 
 def rarity_ranks(profile: DataFrame) -> np.ndarray:
     """Rank of each shingle bin, rarest first; the table has a fixed 2^20 entries."""
-    added = profile.where("part IS NOT NULL").select("part", "counts").repartition("part")
-    counts = np.zeros(1 << BIN_BITS, np.int64)
-    for part, packed in added.mapInArrow(_add_counts, "part INT, counts BINARY").collect():
-        counts[part * PART:(part + 1) * PART] = np.frombuffer(packed, np.int64)
+    counts = added(profile.where("part IS NOT NULL").select("part", "counts"), 1 << BIN_BITS)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
     return ranks
@@ -130,11 +115,19 @@ def _least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.ceil(percent * (size_a + size_b) / F.lit(100.0 + percent) - F.lit(1e-9))
 
 
+def _opens(percent: int) -> Column:
+    """Whether an entry stands early enough to be its set's first match with a set as large or larger."""
+    return F.col("position") <= F.col("size") - _least_overlap(F.col("size"), F.col("size"), percent)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters for two set entries with the same shingle."""
+    """Length and positional filters for two set entries with the same shingle.
+
+    The first shingle that two sets share leaves at most the rest of either set to
+    overlap. A pair that can link passes at that shingle, so none is lost.
+    """
     size_a, size_b = F.col(f"size{a}"), F.col(f"size{b}")
-    at_a, at_b = F.col(f"position{a}"), F.col(f"position{b}")
-    most = F.least(at_a, at_b) + 1 + F.least(size_a - at_a - 1, size_b - at_b - 1)
+    most = F.least(size_a - F.col(f"position{a}"), size_b - F.col(f"position{b}"))
     return (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)) & (
         most >= _least_overlap(size_a, size_b, percent))
 
@@ -234,16 +227,20 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     by_shingle = Window.partitionBy("shingle")
     in_order = by_shingle.orderBy("size", "node")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     entries = texts.mapInArrow(_prefixes(ranks, percent), "shingle BIGINT, node BIGINT, size INT, position INT")
     shared = stored(
         entries.select(
-            "*", *[F.lag(c).over(in_order).alias(f"{c}_before") for c in ("node", "size", "position")],
+            "*", F.lag("node").over(in_order).alias("same"),
+            F.last(F.when(_opens(percent), F.struct("node", "size", "position")), True).over(before).alias("before"),
             F.min("node").over(by_shingle).alias("least"), F.max("node").over(by_shingle).alias("most"))
-        .where("least < most AND (node_before IS NULL OR node_before != node)").drop("least", "most"),
+        .where("least < most AND (same IS NULL OR same != node)")
+        .select("shingle", "node", "size", "position",
+                *[F.col(f"before.{c}").alias(f"{c}_before") for c in ("node", "size", "position")]),
         "shared")
 
     first = _suffix_filter(
-        _distinct_pairs(shared.where("node_before IS NOT NULL").where(_may_link("", "_before", percent)),
+        _distinct_pairs(shared.where("node_before != node").where(_may_link("", "_before", percent)),
                         "node", "node_before"), nodes, percent)
     links = _links(first, texts, percent)
     roots = connected_components(links)
@@ -255,7 +252,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .where("least < most").drop("least", "most"))
     placed = stored(placed, "placed")
     other = placed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "position", "root")])
-    across = placed.join(other, "shingle").where("root < root_b").where(_may_link("", "_b", percent))
+    across = placed.where(_opens(percent)).join(other, "shingle").where(
+        "root != root_b AND (size < size_b OR size = size_b AND node < node_b)").where(_may_link("", "_b", percent))
     rest = _suffix_filter(_distinct_pairs(across, "node", "node_b"), nodes, percent)
     more = _links(rest, texts, percent)
 
