@@ -8,8 +8,8 @@ quarter or so of each. Documents with equal sets are one node, so copies cost on
 1. One scan profiles every document and counts shingles in a fixed table of bins, which
    fixes the rare-first order.
 2. A second scan emits the prefix shingles. Under each shingle the nodes are ordered by
-   set size, and each is compared with the last one before it that can open a match; this
-   joins large groups of near copies without all their pairs.
+   set size, and each meets the last one before it that can open a match. Of these, two a
+   node are compared; this joins large groups of near copies without all their pairs.
 3. Nodes that share a prefix shingle but are still in different components are compared
    too, so no link between components is lost.
 
@@ -239,9 +239,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
                 *[F.col(f"before.{c}").alias(f"{c}_before") for c in ("node", "size", "position")]),
         "shared")
 
+    # Two earlier nodes for each node suffice: the one it shares most shingles with, and the smallest.
+    chained = shared.where("node_before != node").where(_may_link("", "_before", percent)).groupBy(
+        "node", "node_before").agg(F.count("*").alias("common"), F.min("size_before").alias("size_before"))
+    chosen = chained.groupBy("node").agg(F.array(
+        F.max_by("node_before", F.struct("common", "node_before")),
+        F.min_by("node_before", F.struct("size_before", "node_before"))).alias("earlier"))
     first = _suffix_filter(
-        _distinct_pairs(shared.where("node_before != node").where(_may_link("", "_before", percent)),
-                        "node", "node_before"), nodes, percent)
+        _distinct_pairs(chosen.select("node", F.explode("earlier").alias("before")), "node", "before"), nodes, percent)
     links = _links(first, texts, percent)
     roots = connected_components(links)
 
