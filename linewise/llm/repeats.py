@@ -3,7 +3,7 @@
 A suffix is a position and the ``width`` bytes after it; a position repeats when another
 suffix has the same bytes. Comparing every suffix would shuffle ``width`` times the input,
 so suffixes travel in stretches: neighbouring positions whose windows share their least
-32-byte gram. Equal suffixes always fall under the same gram.
+128-byte gram. Equal suffixes always fall under the same gram.
 
 1. Stretches with equal bytes repeat as a whole and are counted by hash.
 2. Only where one gram has different stretches, at the edges of a repeated passage, are
@@ -18,14 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.llm.kernels import SYMBOL, Chunk, chunks, mix, prefix_sums, span_hash
+from linewise.llm.kernels import SYMBOL, Chunk, chunks, prefix_sums, span_hash
 from linewise.llm.shingle_join import node_filter
 from linewise.llm.store import stored
 
-GRAM = 32
+GRAM = 128
+OFFSET_BITS = 26
+OFFSETS = (1 << OFFSET_BITS) - 1
 
 
 def _sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
@@ -62,7 +64,8 @@ def stretches(chunk: Chunk, width: int) -> tuple[np.ndarray, ...]:
 
 
 def _places(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return mix(rows.astype(np.int64).view(np.uint64) + offsets.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    """A stretch's row and offset in one number; the few that share one only cost extra comparisons."""
+    return (rows.astype(np.int64) << OFFSET_BITS) | (offsets & OFFSETS)
 
 
 def _count_stretches(width: int):
@@ -75,7 +78,7 @@ def _count_stretches(width: int):
                 _, at, n = np.unique(name, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(gram[at].view(np.int64)), pa.array(name[at].view(np.int64)), pa.array(n),
-                     pa.array(place[at].view(np.int64)), pa.array(again[at].astype(np.int32))],
+                     pa.array(place[at]), pa.array(again[at].astype(np.int32))],
                     ["gram", "name", "n", "place", "again"])
 
     return run
@@ -86,15 +89,19 @@ def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _candidates(width: int, whole: np.ndarray, edges: np.ndarray):
+def _candidates(width: int, whole: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.column(0).to_numpy()
+            rows, edges = batch.column(0).to_numpy(), batch.column(2)
+            bounds = np.concatenate([[0], np.cumsum([len(e) if e.is_valid else 0 for e in edges])])
+            offsets = edges.flatten().to_numpy()
             for chunk in chunks(batch.column(1)):
                 text, first, last, _, name, _, sums = stretches(chunk, width)
+                own = bounds[chunk.first:chunk.first + len(chunk.starts)]
+                wanted = _places(np.repeat(np.arange(len(own) - 1), np.diff(own)), offsets[own[0]:own[-1]])
                 row, start = rows[chunk.first + text], chunk.starts[text]
                 wide = _in(whole, name)
-                single = np.flatnonzero(_in(edges, _places(row, first - start)))
+                single = np.flatnonzero(np.isin(_places(text, first - start), wanted))
                 length = (last - first + 1)[single]
                 at = np.repeat(first[single] - np.cumsum(length) + length, length) + np.arange(length.sum())
                 owner = np.repeat(single, length)
@@ -141,19 +148,24 @@ def remove_repeats(documents: DataFrame, width: int = 200) -> DataFrame:
     UTF-8, null as empty; matches never cross rows. ``n_spans`` counts maximal removed runs.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("row"), "text")
-    counted = stored(
+    by_gram = Window.partitionBy("gram")
+    repeated = stored(
         texts.mapInArrow(_count_stretches(width), "gram BIGINT, name BIGINT, n BIGINT, place BIGINT, again INT")
-        .groupBy("gram", "name").agg(F.sum("n").alias("n"), F.min("place").alias("place"), F.max("again").alias("again")),
-        "stretches")
-    whole = counted.where("n > 1").select("name")
-    mixed = counted.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("again").alias("any")).where("kinds > 1 OR any = 1")
-    edges = stored(counted.select("gram", "place").join(mixed.select("gram"), "gram", "left_semi").select("place"), "edges")
-
-    found = stored(texts.mapInArrow(
-        _candidates(width, node_filter(whole.toDF("node")), node_filter(edges.toDF("node"))),
+        .repartition("gram").groupBy("gram", "name")
+        .agg(F.sum("n").alias("n"), F.min("place").alias("place"), F.max("again").alias("again"))
+        .select("name", "n", "place", ((F.count("*").over(by_gram) > 1) | (F.max("again").over(by_gram) > 0)).alias("edge"))
+        .where("n > 1 OR edge"), "stretches")
+    whole = repeated.where("n > 1").select("name")
+    edges = repeated.where("edge").groupBy(F.shiftright("place", OFFSET_BITS).alias("short")).agg(
+        F.collect_list(F.col("place").bitwiseAND(OFFSETS)).alias("offsets"))
+    short = F.shiftright(F.shiftleft("row", OFFSET_BITS), OFFSET_BITS)
+
+    found = stored(texts.withColumn("short", short).join(edges, "short", "left").select("row", "text", "offsets").mapInArrow(
+        _candidates(width, node_filter(whole.toDF("node"))),
         "single INT, name BIGINT, row BIGINT, first BIGINT, last BIGINT"), "candidates")
     single = found.where("single = 1")
-    twice = single.groupBy("name").count().where("count > 1").select("name")
+    position = F.xxhash64("row", "first")
+    twice = single.groupBy("name").agg(F.min(position).alias("a"), F.max(position).alias("b")).where("a != b").select("name")
     spans = found.where("single = 0").join(whole, "name", "left_semi").unionByName(single.join(twice, "name", "left_semi"))
     by_row = spans.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     marked = documents.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row")).join(
