@@ -46,11 +46,11 @@ def _mod97(match: Column) -> Column:
     plain = F.regexp_replace(match, " ", "")
     moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))
 
-    def add(rest: Column, sign: Column) -> Column:
-        code = F.ascii(sign)
+    def add(rest: Column, at: Column) -> Column:
+        code = F.ascii(F.substring(moved, at, F.lit(1)))
         return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(moved, "(?!^)"), F.lit(0), add) == 1
+    return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add) == 1
 
 
 def _confirmed(kind: str, match: Column) -> Column:
