@@ -104,13 +104,16 @@ def title_year(title: ColumnOrName) -> Column:
 
 
 def epoch_seconds_year(seconds: ColumnOrName) -> Column:
-    """Four-digit UTC calendar year of a count of seconds since 1970-01-01.
+    """UTC calendar year of a count of seconds since 1970-01-01, with at least four digits.
 
-    Computed from the day number, so the session time zone plays no part.
+    Computed from the day number, so the session time zone plays no part. The calendar
+    repeats every 400 years (146,097 days), which carries years beyond Spark's date range.
     """
-    days = F.floor(as_col(seconds) / F.lit(86400)).try_cast("int")
-    year = F.year(F.date_from_unix_date(days))
-    return F.lpad(year.cast("string"), 4, "0")
+    days = F.floor(as_col(seconds) / F.lit(86400))
+    cycle = F.floor(days / F.lit(146097))
+    year = F.year(F.date_from_unix_date((days - cycle * 146097).cast("int"))) + cycle * 400
+    text = year.cast("string")
+    return F.when(F.length(text) < 4, F.lpad(text, 4, "0")).otherwise(text)
 
 
 def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:

@@ -36,7 +36,8 @@ def pagerank(
     ``W(u)`` is u's total out-weight and ``D`` the rank held by nodes without
     out-edges. Stops when the change over ``checkpoint_every`` steps, scaled to
     a bound on the remaining distance to the fixed point, is below
-    ``rel_tol`` times the smallest possible rank. Returns ``node, rank,
+    ``rel_tol`` times the smallest possible rank, and raises if ``max_iter`` steps do not
+    get there. Returns ``node, rank,
     out_weight, in_weight``.
     """
     spark = edges.sparkSession
@@ -76,7 +77,11 @@ def pagerank(
     from_sink = nodes.select(
         F.lit(SINK).cast("bigint").alias("s"), F.col("id").alias("t"), F.lit(1.0 / n).alias("p")
     )
-    links = real.unionByName(to_sink).unionByName(from_sink).checkpoint()
+    # Weightless links keep nodes without other in-links, and the sink, in every step.
+    kept = nodes.select("id").unionByName(spark.createDataFrame([(SINK,)], "id BIGINT")).select(
+        F.col("id").alias("s"), F.col("id").alias("t"), F.lit(0.0).alias("p")
+    )
+    links = real.unionByName(to_sink).unionByName(from_sink).unionByName(kept).checkpoint()
 
     base = (1.0 - damping) / n
     sink = spark.createDataFrame([(SINK, 0.0)], "id BIGINT, rank DOUBLE")
@@ -110,6 +115,8 @@ def pagerank(
         ranks = current
         if delta * bound < rel_tol * base:
             break
+    else:
+        raise RuntimeError(f"ranks have not settled after {max_iter} steps")
     return (
         ranks.where(F.col("id") != SINK)
         .join(nodes, "id")

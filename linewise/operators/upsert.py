@@ -65,20 +65,31 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
 def commit(spark: SparkSession, table: str, data: DataFrame, marks: dict) -> int:
     """Write ``data`` as the next version, then its commit record; returns the version.
 
-    Two writers racing for one version number cannot both commit: the second
-    record write finds the folder taken and fails.
+    The record is written under a temporary name and renamed into place, so a
+    crash leaves either a whole record or none. Of two writers racing for one
+    version number the second finds the name taken and fails.
     """
     head = _head(spark, table)
     version = 1 if head is None else head[0] + 1
     folder = f"{version}-{uuid.uuid4().hex}"
     data.write.parquet(f"{table.rstrip('/')}/data/{folder}")
     record = json.dumps({"marks": marks, "data": folder}, sort_keys=True)
-    spark.createDataFrame([(record,)], "record STRING").coalesce(1).write.json(
-        f"{_commit_path(table)}/v={version}"
-    )
+    attempt = f"{_commit_path(table)}/_attempt-{folder}"
+    spark.createDataFrame([(record,)], "record STRING").coalesce(1).write.json(attempt)
+    _move(spark, attempt, f"{_commit_path(table)}/v={version}")
     return version
 
 
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fails if the target exists."""
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    files = hadoop.FileContext.getFileContext(old.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    files.rename(files.makeQualified(old), files.makeQualified(new), options)
+
+
 def merge_by_key(
     spark: SparkSession,
     table: str,
@@ -96,35 +107,3 @@ def merge_by_key(
     current = read_current(spark, table)
     stacked = updates if current is None else current.select(*updates.columns).unionByName(updates)
     return commit(spark, table, combine(stacked), marks)
-
-
-def append_batch(spark: SparkSession, table: str, batch_id: int, data: DataFrame) -> bool:
-    """Append one batch to an append-only table exactly once.
-
-    Writes ``data/batch_id=<n>/attempt=<id>/`` and then the write-once marker
-    ``_batches/batch_id=<n>/`` naming that attempt. A batch whose marker
-    exists is skipped, so a replayed batch is never added twice. Returns
-    whether the batch was written.
-    """
-    base = table.rstrip("/")
-    marker = f"{base}/_batches/batch_id={batch_id}"
-    if _read_records(spark, marker) is not None:
-        return False
-    attempt = uuid.uuid4().hex
-    data.write.parquet(f"{base}/data/batch_id={batch_id}/attempt={attempt}")
-    spark.createDataFrame([(attempt,)], "record STRING").coalesce(1).write.json(marker)
-    return True
-
-
-def read_appended(spark: SparkSession, table: str) -> DataFrame | None:
-    """Rows of every committed batch of an append-only table (orphan attempts left out)."""
-    base = table.rstrip("/")
-    markers = _read_records(spark, f"{base}/_batches", "batch_id")
-    if markers is None:
-        return None
-    try:
-        data = spark.read.parquet(f"{base}/data")
-    except AnalysisException:
-        return None
-    done = markers.select("batch_id", F.col("record").alias("attempt"))
-    return data.join(done, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")

@@ -4,7 +4,7 @@
 writes ``<output>/<table>`` partitioned by outcome (typed rows under
 ``outcome=valid``, quarantined lines under ``outcome=rejected``, removed
 headers and blank-field lines under ``outcome=dropped``). The ``*_at``
-functions return the typed rows without writing.
+functions do so in a fresh folder and return the typed table read back.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ def run_ingest_files(spark: SparkSession, table: str, text_path: str, output: st
 
 
 def _valid(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return INGEST_JOBS[table](L.read_line_table(spark, folder, table)).valid
+    lines = L.read_line_table(spark, folder, table)
+    path = run_ingest(spark, table, lines, storage.fresh_folder(spark, "ingest"))
+    return storage.read_valid(spark, path, INGEST_JOBS[table](lines).columns)
 
 
 def ingest_ledger_a_at(spark: SparkSession, folder: str) -> DataFrame:

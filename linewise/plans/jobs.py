@@ -32,8 +32,8 @@ from linewise.sources import storage
 
 def _lines(spark: SparkSession, path: str, text: bool) -> DataFrame:
     if text:
-        return L.spread(L.read_text_lines(spark, path))
-    return L.spread(spark.read.schema(L.LINE_SCHEMA).parquet(path).select("line_no", "line"))
+        return L.read_text_lines(spark, path)
+    return spark.read.schema(L.LINE_SCHEMA).parquet(path).select("line_no", "line")
 
 
 def _out(output: str, name: str) -> str:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from linewise.functions.numbers import as_decimal, as_integer
 from linewise.plans import inputs
+from linewise.sources.ingest import VALID, ingest_flights
+from linewise.sources.lines import FLIGHTS, read_line_table
 from linewise.plans.crime import is_arrest
 from linewise.plans.movies import current_catalog
 from linewise.sources.ingest import BLANK_COORDINATE
@@ -84,9 +86,12 @@ def incident_hotspot_clusters(incidents: DataFrame, k: int = 12) -> DataFrame:
 
 
 def flight_features(flights: DataFrame) -> DataFrame:
-    """Label and raw features: carrier, origin, dest, month, day of month, scheduled hour."""
+    """Label and features known before departure: carrier, route, month, day and scheduled hour.
+
+    ``flights`` are typed flights with ``scheduled``, the planned departure as ``hhmm`` text.
+    """
     parts = F.split(F.col("flight_date"), "-")
-    hhmm = F.lpad(F.col("dep_time"), 4, "0")
+    hhmm = F.lpad(F.col("scheduled"), 4, "0")
     return flights.select(
         "line_no",
         (F.col("dep_delay") > 0).cast("double").alias("label"),
@@ -112,14 +117,15 @@ def delay_pipeline(reg: float = 0.01) -> Pipeline:
 
 
 def flight_delay_classifier(flights: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    """Train on a seeded split and report held-out quality.
+    """Train on a split by hashed line number and report held-out quality.
 
     One row: training and test sizes, the late share of the test set, the
     test accuracy of the model and of always predicting the majority class,
     and the area under the ROC curve.
     """
     data = flight_features(flights)
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
+    held_out = F.pmod(F.xxhash64("line_no", F.lit(SEED)), F.lit(1000)) < 1000 * test_fraction
+    train, test = data.where(~held_out), data.where(held_out)
     model = delay_pipeline().fit(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
@@ -209,7 +215,9 @@ def incident_hotspot_clusters_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_delay_classifier_at(spark: SparkSession, folder: str) -> DataFrame:
-    return flight_delay_classifier(inputs.flights(spark, folder))
+    ingested = ingest_flights(read_line_table(spark, folder, FLIGHTS))
+    scheduled = F.split("line", ",")[9].alias("scheduled")
+    return flight_delay_classifier(ingested.outcomes.where(F.col("outcome") == VALID).select(*ingested.columns, scheduled))
 
 
 def rating_prediction_model_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,22 +189,28 @@ _INCIDENT_ZERO_INTS = {"x_coord", "y_coord"}
 _INCIDENT_BLANK_COORD = {"latitude", "longitude"}
 BLANK_COORDINATE = "00.000000000"
 
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+#: A comma and the field after it; quoted parts, closed or not, may hold commas.
+QUOTED_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
-def _quoted_fields(n: int, count: Column) -> Column:
-    """Quote-aware split into ``c0..c{n-1}`` using Spark's CSV parser.
+def _quoted_fields(count: Column) -> Column:
+    """Quote-aware split of the line.
 
-    Commas inside double quotes do not split, enclosing quotes are removed and
-    doubled quotes inside become one. Empty fields come back as ''.
+    Commas inside double quotes do not split, wherever the quotes stand.
+    Quotes that enclose a field are removed, and doubled quotes inside them become one.
     """
-    ddl = ", ".join(f"c{i} STRING" for i in range(n))
-    rec = F.from_csv(F.col("line"), ddl, _CSV_OPTIONS)
-    return _once(_r=rec, _n=count)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(QUOTED_FIELD), F.lit(1))
+
+    def plain(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        enclosed = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
+        return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    return _once(_r=F.transform(fields, plain), _n=count)
 
 
 def _r(i: int) -> Column:
-    return F.coalesce(F.col("_r").getField(f"c{i}"), F.lit(""))
+    return F.coalesce(F.get("_r", F.lit(i)), F.lit(""))
 
 
 def ingest_incidents(lines: DataFrame) -> Ingested:
@@ -217,7 +223,7 @@ def ingest_incidents(lines: DataFrame) -> Ingested:
     """
 
     def build() -> _Spec:
-        p = _quoted_fields(22, T.quoted_field_count("line"))
+        p = _quoted_fields(T.quoted_field_count("line"))
         typed, checks = [], [F.col("_n") >= 22]
         for i, name in enumerate(INCIDENT_FIELDS):
             raw = _r(i)
@@ -364,7 +370,7 @@ def ingest_movies(lines: DataFrame, header_token: str = "movieId") -> Ingested:
     """
 
     def build() -> _Spec:
-        p = _quoted_fields(3, T.quoted_last_filled("line"))
+        p = _quoted_fields(T.quoted_last_filled("line"))
         movie_id = N.as_integer(_r(0))
         title = _r(1)
         valid = (

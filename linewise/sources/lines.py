@@ -31,23 +31,7 @@ def line_table_path(folder: str, name: str) -> str:
 
 def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one line table of a dataset folder, with only its two columns."""
-    df = spark.read.schema(LINE_SCHEMA).parquet(line_table_path(folder, name))
-    return spread(df.select("line_no", "line"))
-
-
-def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a small input at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    Parsing is CPU-bound, and a small file arrives as one row group, hence
-    one task. Only then are its lines spread, hashed on the unique
-    ``line_no`` (even spread, and unlike round-robin no sort is needed to
-    keep retries deterministic); an input that already has enough splits
-    (any large one) is returned untouched, with no shuffle.
-    """
-    want = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= want:
-        return lines
-    return lines.repartition(want, "line_no")
+    return spark.read.schema(LINE_SCHEMA).parquet(line_table_path(folder, name)).select("line_no", "line")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,11 @@ def write_ingested(ingested: Ingested, path: str) -> None:
     ``line_no`` and the raw line (typed columns left out). Readers select one
     outcome and Spark prunes the other folders.
     """
+    outcome_rows(ingested).write.partitionBy("outcome").parquet(path)
+
+
+def outcome_rows(ingested: Ingested) -> DataFrame:
+    """All lines with their outcome: valid ones typed, the others as raw lines."""
     typed = [c for c in ingested.columns if c != "line_no"]
     is_valid = F.col("outcome") == VALID
     schema = dict(ingested.outcomes.dtypes)
@@ -50,7 +55,7 @@ def write_ingested(ingested: Ingested, path: str) -> None:
         *[F.when(is_valid, F.col(c)).cast(schema[c]).alias(c) for c in typed],
         F.col("outcome"),
     ]
-    ingested.outcomes.select(*cols).write.partitionBy("outcome").parquet(path)
+    return ingested.outcomes.select(*cols)
 
 
 def read_valid(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:

@@ -8,9 +8,9 @@ Exactly-once results rest on two things:
 
 * the query checkpoint (offsets and aggregation state) lives in a durable
   folder, so a restarted query resumes from the last committed micro-batch;
-* every sink write is idempotent for a given batch id - appends write each
-  batch once, guarded by a write-once marker, and keyed tables commit versions that
-  record the last batch applied, so a replayed batch is skipped.
+* every sink write is idempotent for a given batch id - appends go through Spark's
+  file sink, and keyed tables commit versions that record the last batch applied, so a
+  replayed batch is skipped.
 
 Stateful counts use Spark's own state store in ``update`` mode: each
 micro-batch emits the absolute figures of the keys it touched, which are
@@ -110,37 +110,21 @@ def read_keyed(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def flight_stream_ingest(
-    spark: SparkSession,
-    lines: DataFrame,
-    table: str,
-    quarantine: str,
-    checkpoint: str,
-    available_now: bool = True,
+    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Continuously type arriving flight lines; append rows and quarantine rejects.
+    """Continuously type arriving flight lines; append rows and quarantined lines to ``table``.
 
-    Typed rows are appended to ``table`` and rejected lines to ``quarantine``
-    as write-once batches (:func:`linewise.operators.upsert.append_batch`): a
-    replayed batch finds its marker and is skipped, so restarts neither lose
-    nor double rows, and nothing is overwritten.
+    The table is partitioned by ``outcome``, as :func:`linewise.sources.storage.write_ingested`
+    lays it out. Spark's file sink logs each batch's files, so restarts neither lose nor
+    double rows.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ing = I.ingest_flights(batch)
-            upsert.append_batch(spark, quarantine, batch_id, ing.rejected)
-            upsert.append_batch(spark, table, batch_id, ing.valid)
-        finally:
-            batch.unpersist()
-
-    return _start(lines, checkpoint, handle, "append", available_now, "flight_stream_ingest")
-
-
-def read_appended(spark: SparkSession, table: str, columns: tuple[str, ...]) -> DataFrame | None:
-    """All rows of the committed batches appended by a stream."""
-    rows = upsert.read_appended(spark, table)
-    return None if rows is None else rows.select(*columns)
+    writer = (
+        storage.outcome_rows(I.ingest_flights(lines)).writeStream.format("parquet")
+        .partitionBy("outcome").option("checkpointLocation", checkpoint)
+        .queryName(f"flight_stream_ingest_{uuid.uuid4().hex[:8]}")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start(table)
 
 
 def incident_counts_stream(
@@ -160,19 +144,14 @@ def calls_hourly_stream(
     table: str,
     checkpoint: str,
     available_now: bool = True,
-    lateness: str | None = None,
 ) -> StreamingQuery:
-    """Calls per (clock hour, category) from a call stream, late calls included.
+    """Calls per (clock hour, category) from a call stream.
 
-    Without ``lateness`` the hourly state never closes, so every late call
-    still counts; with it (e.g. ``"7 days"``) hours older than the watermark
-    are finalised and their state dropped.
+    The hourly state never closes, so every late call still counts.
     """
     calls = I.ingest_calls(lines).valid.select(
         hour_start(F.col("called_at")).alias("hour_start"), "category"
     ).where(F.col("hour_start").isNotNull())
-    if lateness:
-        calls = calls.withWatermark("hour_start", lateness)
     counts = calls.groupBy("hour_start", "category").agg(F.count(F.lit(1)).alias("n_calls"))
     handler = _keyed_upsert_handler(spark, table, ["hour_start", "category"], lambda b: b)
     return _start(counts, checkpoint, handler, "update", available_now, "calls_hourly_stream")
@@ -232,36 +211,41 @@ def _drain(query: StreamingQuery) -> None:
 def flight_stream_ingest_at(spark: SparkSession, folder: str) -> DataFrame:
     base = storage.fresh_folder(spark, "flight_stream_ingest")
     lines = stream_lines(spark, _table_glob(folder, FLIGHTS))
-    _drain(
-        flight_stream_ingest(spark, lines, f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
-    )
-    return read_appended(spark, f"{base}/table", I.FLIGHT_COLUMNS)
+    _drain(flight_stream_ingest(spark, lines, f"{base}/table", f"{base}/checkpoint"))
+    return storage.read_valid(spark, f"{base}/table", I.FLIGHT_COLUMNS)
 
 
-def _keyed_at(spark: SparkSession, name: str, start: Callable[[str, str], StreamingQuery]) -> DataFrame:
+def _keyed_at(
+    spark: SparkSession, name: str, schema: str, start: Callable[[str, str], StreamingQuery]
+) -> DataFrame:
+    """Drain a keyed stream into a fresh table and read it; no valid lines give an empty table."""
     base = storage.fresh_folder(spark, name)
     _drain(start(f"{base}/table", f"{base}/checkpoint"))
-    return read_keyed(spark, f"{base}/table")
+    rows = read_keyed(spark, f"{base}/table")
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def incident_counts_stream_at(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_lines(spark, _table_glob(folder, INCIDENTS))
     return _keyed_at(
-        spark, "incident_counts_stream", lambda t, c: incident_counts_stream(spark, lines, t, c)
+        spark, "incident_counts_stream", "fbi_code STRING, n_incidents BIGINT",
+        lambda t, c: incident_counts_stream(spark, lines, t, c)
     ).select("fbi_code", "n_incidents")
 
 
 def calls_hourly_stream_at(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_lines(spark, _table_glob(folder, CALLS))
     return _keyed_at(
-        spark, "calls_hourly_stream", lambda t, c: calls_hourly_stream(spark, lines, t, c)
+        spark, "calls_hourly_stream", "hour_start STRING, category STRING, n_calls BIGINT",
+        lambda t, c: calls_hourly_stream(spark, lines, t, c)
     ).select("hour_start", "category", "n_calls")
 
 
 def rating_stream_movie_stats_at(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_lines(spark, _table_glob(folder, RATINGS))
     return _keyed_at(
-        spark, "rating_stream_movie_stats", lambda t, c: rating_stream_movie_stats(spark, lines, t, c)
+        spark, "rating_stream_movie_stats", "movie_id INT, n_ratings BIGINT, avg_rating DOUBLE",
+        lambda t, c: rating_stream_movie_stats(spark, lines, t, c)
     ).select("movie_id", "n_ratings", "avg_rating")
 
 
@@ -269,5 +253,6 @@ def ledger_balance_stream_at(spark: SparkSession, folder: str) -> DataFrame:
     a = stream_lines(spark, _table_glob(folder, LEDGER_A))
     b = stream_lines(spark, _table_glob(folder, LEDGER_B))
     return _keyed_at(
-        spark, "ledger_balance_stream", lambda t, c: ledger_balance_stream(spark, a, b, t, c)
+        spark, "ledger_balance_stream", "account_id STRING, balance BIGINT, n_txns BIGINT",
+        lambda t, c: ledger_balance_stream(spark, a, b, t, c)
     ).select("account_id", "balance", "n_txns")

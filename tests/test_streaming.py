@@ -8,6 +8,7 @@ from linewise.functions.text import hour_start
 from linewise.plans import bank, crime, inputs
 from linewise.sources import ingest as I
 from linewise.sources import lines as L
+from linewise.sources import storage
 from linewise.streaming import jobs as S
 
 
@@ -28,15 +29,15 @@ def test_flight_ingest_survives_restart(spark, sf0001, scratch):
 
     def run():
         lines = S.stream_lines(spark, f"{landing}/*", max_files_per_trigger=1)
-        q = S.flight_stream_ingest(spark, lines, f"{scratch}/t", f"{scratch}/q", f"{scratch}/ck")
+        q = S.flight_stream_ingest(spark, lines, f"{scratch}/t", f"{scratch}/ck")
         q.awaitTermination()
 
     run()
     land(spark, sf0001, L.FLIGHTS, landing, 350, 10**9)
     run()
-    got = S.read_appended(spark, f"{scratch}/t", I.FLIGHT_COLUMNS)
+    got = storage.read_valid(spark, f"{scratch}/t", I.FLIGHT_COLUMNS)
     assert same(got, inputs.flights(spark, sf0001))
-    rejected = spark.read.parquet(f"{scratch}/q").select("line_no", "line")
+    rejected = storage.read_rejected(spark, f"{scratch}/t")
     assert same(rejected, I.ingest_flights(L.read_line_table(spark, sf0001, L.FLIGHTS)).rejected)
 
 
