@@ -7,11 +7,12 @@ quarter or so of each. Documents with equal sets are one node, so copies cost on
 
 1. One scan profiles every document and counts shingles in a fixed table of bins, which
    fixes the rare-first order.
-2. A second scan emits the prefix shingles. Under each shingle the nodes are ordered by
-   set size, and each meets the last one before it that can open a match. Of these, two a
-   node are compared; this joins large groups of near copies without all their pairs.
-3. Nodes that share a prefix shingle but are still in different components are compared
-   too, so no link between components is lost.
+2. A second scan emits the prefix shingles. In three passes, each node meets a few others
+   under its shingles and the likeliest are compared: first its neighbours in size, then
+   nodes of other components in two random orders. This joins large groups of near copies
+   without all their pairs.
+3. Nodes that share a prefix shingle but are still in different components are all
+   compared, so no link between components is lost.
 
 Length, positional and suffix filters discard pairs before their sets are fetched; each
 remaining pair is verified once on the full sets.
@@ -20,6 +21,7 @@ remaining pair is verified once on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from linewise.llm.tallies import added, parts
 
 BIN_BITS = 20
 SKETCH_BITS = 1024
+#: Nodes that a node meets under each shingle, and is compared with, in one pass.
+NEIGHBOURS = 4
 
 PROFILE = "doc_id BIGINT, n_shingles BIGINT, node BIGINT, sketch ARRAY<BIGINT>, part INT, counts BINARY"
 
@@ -136,6 +140,22 @@ def _distinct_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
+def _likeliest_pairs(entries: DataFrame, order: Column, percent: int) -> DataFrame:
+    """A few pairs a node, of different components: those that share most early shingles.
+
+    Under each shingle a node meets the ones just before it in ``order``.
+    """
+    in_order = Window.partitionBy("shingle").orderBy(order)
+    entry = ["node", "size", "position", "root"]
+    earlier = F.array(*[F.lag(F.struct(*entry), k).over(in_order) for k in range(1, NEIGHBOURS + 1)])
+    met = entries.where(_opens(percent)).withColumn("earlier", earlier).select(*entry, F.explode("earlier").alias("before"))
+    met = met.select(*entry, *[F.col(f"before.{c}").alias(f"{c}_before") for c in entry]).where("root != root_before")
+    common = met.where(_may_link("", "_before", percent)).groupBy("node", "node_before").agg(F.count("*").alias("common"))
+    likeliest = Window.partitionBy("node").orderBy(F.desc("common"), "node_before")
+    chosen = common.withColumn("nth", F.row_number().over(likeliest)).where(F.col("nth") <= NEIGHBOURS)
+    return _distinct_pairs(chosen, "node", "node_before")
+
+
 def _suffix_filter(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose parity sketches differ in more bits than similar sets can."""
     left = nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
@@ -226,44 +246,31 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         "nodes")
 
     by_shingle = Window.partitionBy("shingle")
-    in_order = by_shingle.orderBy("size", "node")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     entries = texts.mapInArrow(_prefixes(ranks, percent), "shingle BIGINT, node BIGINT, size INT, position INT")
     shared = stored(
         entries.select(
-            "*", F.lag("node").over(in_order).alias("same"),
-            F.last(F.when(_opens(percent), F.struct("node", "size", "position")), True).over(before).alias("before"),
+            "*", F.lag("node").over(by_shingle.orderBy("size", "node")).alias("same"),
             F.min("node").over(by_shingle).alias("least"), F.max("node").over(by_shingle).alias("most"))
-        .where("least < most AND (same IS NULL OR same != node)")
-        .select("shingle", "node", "size", "position",
-                *[F.col(f"before.{c}").alias(f"{c}_before") for c in ("node", "size", "position")]),
+        .where("least < most AND (same IS NULL OR same != node)").select("shingle", "node", "size", "position"),
         "shared")
 
-    # Two earlier nodes for each node suffice: the one it shares most shingles with, and the smallest.
-    chained = shared.where("node_before != node").where(_may_link("", "_before", percent)).groupBy(
-        "node", "node_before").agg(F.count("*").alias("common"), F.min("size_before").alias("size_before"))
-    chosen = chained.groupBy("node").agg(F.array(
-        F.max_by("node_before", F.struct("common", "node_before")),
-        F.min_by("node_before", F.struct("size_before", "node_before"))).alias("earlier"))
-    first = _suffix_filter(
-        _distinct_pairs(chosen.select("node", F.explode("earlier").alias("before")), "node", "before"), nodes, percent)
-    links = _links(first, texts, percent)
-    roots = connected_components(links)
-
-    placed = (
-        shared.select("shingle", "node", "size", "position").join(roots, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-        .withColumn("least", F.min("root").over(by_shingle)).withColumn("most", F.max("root").over(by_shingle))
-        .where("least < most").drop("least", "most"))
-    placed = stored(placed, "placed")
+    placed, known = shared.withColumn("root", F.col("node")), []
+    for order in (F.struct("size", "node"), F.xxhash64("node"), F.xxhash64("node", F.lit(1))):
+        links = _links(_suffix_filter(_likeliest_pairs(placed, order, percent), nodes, percent), texts, percent)
+        roots = connected_components(reduce(DataFrame.union, known, links))
+        known = [roots]
+        placed = stored(
+            shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            .withColumn("least", F.min("root").over(by_shingle)).withColumn("most", F.max("root").over(by_shingle))
+            .where("least < most").drop("least", "most"), "placed")
+
     other = placed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "position", "root")])
     across = placed.where(_opens(percent)).join(other, "shingle").where(
         "root != root_b AND (size < size_b OR size = size_b AND node < node_b)").where(_may_link("", "_b", percent))
     rest = _suffix_filter(_distinct_pairs(across, "node", "node_b"), nodes, percent)
     more = _links(rest, texts, percent)
 
-    roots = connected_components(
-        more.toDF("node", "root").unionByName(roots))
+    roots = connected_components(more.union(roots))
     rooted = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(smallest, "root").select("node", "component_id")
