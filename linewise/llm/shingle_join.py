@@ -7,14 +7,14 @@ quarter or so of each. Documents with equal sets are one node, so copies cost on
 
 1. One scan profiles every document and counts shingles in a fixed table of bins, which
    fixes the rare-first order.
-2. A second scan emits the prefix shingles. In three passes, each node meets a few others
-   under its shingles and the likeliest are compared: first its neighbours in size, then
-   nodes of other components in two random orders. This joins large groups of near copies
-   without all their pairs.
+2. A second scan emits the prefix shingles. In two passes, each node meets a few others under
+   its shingles and is compared with the most similar: first with its neighbours in size,
+   then with nodes of other components in random order. This joins large groups of near
+   copies without all their pairs.
 3. Nodes that share a prefix shingle but are still in different components are all
    compared, so no link between components is lost.
 
-Length, positional and suffix filters discard pairs before their sets are fetched; each
+Length, positional and suffix filters discard pairs before their texts are fetched; each
 remaining pair is verified once on the full sets.
 """
 
@@ -35,7 +35,7 @@ from linewise.llm.tallies import added, parts
 
 BIN_BITS = 20
 SKETCH_BITS = 1024
-#: Nodes that a node meets under each shingle, and is compared with, in one pass.
+#: Nodes that a node meets under each shingle, and sketches it is compared with, in one pass.
 NEIGHBOURS = 4
 
 PROFILE = "doc_id BIGINT, n_shingles BIGINT, node BIGINT, sketch ARRAY<BIGINT>, part INT, counts BINARY"
@@ -140,31 +140,36 @@ def _distinct_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
-def _likeliest_pairs(entries: DataFrame, order: Column, percent: int) -> DataFrame:
-    """A few pairs a node, of different components: those that share most early shingles.
-
-    Under each shingle a node meets the ones just before it in ``order``.
-    """
-    in_order = Window.partitionBy("shingle").orderBy(order)
-    entry = ["node", "size", "position", "root"]
-    earlier = F.array(*[F.lag(F.struct(*entry), k).over(in_order) for k in range(1, NEIGHBOURS + 1)])
-    met = entries.where(_opens(percent)).withColumn("earlier", earlier).select(*entry, F.explode("earlier").alias("before"))
-    met = met.select(*entry, *[F.col(f"before.{c}").alias(f"{c}_before") for c in entry]).where("root != root_before")
-    common = met.where(_may_link("", "_before", percent)).groupBy("node", "node_before").agg(F.count("*").alias("common"))
-    likeliest = Window.partitionBy("node").orderBy(F.desc("common"), "node_before")
-    chosen = common.withColumn("nth", F.row_number().over(likeliest)).where(F.col("nth") <= NEIGHBOURS)
-    return _distinct_pairs(chosen, "node", "node_before")
-
-
 def _suffix_filter(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Drop pairs whose parity sketches differ in more bits than similar sets can."""
+    """Drop pairs whose parity sketches differ in more bits than similar sets can; ``slack`` is what is left."""
     left = nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
     differ = F.aggregate(
         F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     total = F.col("size_a") + F.col("size_b")
     most = total - 2 * _least_overlap(F.col("size_a"), F.col("size_b"), percent)
-    return pairs.join(left, "a").join(right, "b").where(differ <= most).select("a", "b")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", (most - differ).alias("slack"))
+    return compared.where("slack >= 0")
+
+
+def _likeliest_pairs(entries: DataFrame, nodes: DataFrame, order: Column, percent: int) -> DataFrame:
+    """At most one pair ``(a, b)`` for each node ``a``, with the most similar of the nodes it meets.
+
+    Under each shingle a node meets the ones just before it in ``order``, if they are of
+    other components. Links to earlier nodes never close a circle, so one a node suffices.
+    """
+    in_order = Window.partitionBy("shingle").orderBy(order)
+    entry = ["node", "size", "position", "root"]
+    earlier = F.array(*[F.lag(F.struct(*entry), k).over(in_order) for k in range(1, NEIGHBOURS + 1)])
+    met = entries.where(_opens(percent)).withColumn("earlier", earlier).select(*entry, F.explode("earlier").alias("before"))
+    met = met.select(*entry, *[F.col(f"before.{c}").alias(f"{c}_before") for c in entry]).where("root != root_before")
+    common = met.where(_may_link("", "_before", percent)).groupBy(
+        F.col("node").alias("a"), F.col("node_before").alias("b")).agg(F.count("*").alias("common"))
+    by_node = Window.partitionBy("a")
+    often = common.withColumn("nth", F.row_number().over(by_node.orderBy(F.desc("common"), "b"))).where(
+        F.col("nth") <= NEIGHBOURS)
+    similar = _suffix_filter(often.select("a", "b"), nodes, percent)
+    return similar.groupBy("a").agg(F.max_by("b", F.struct("slack", "b")).alias("b"))
 
 
 def _fetch(wanted: np.ndarray):
@@ -173,18 +178,18 @@ def _fetch(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
+            kept: dict[int, int] = {}
             for chunk in chunks(batch.column(0)):
-                kept = {}
-                for shingles in shingle_sets(chunk):
+                for at, shingles in enumerate(shingle_sets(chunk), chunk.first):
                     node = int(set_key(shingles))
                     slot = (node & 0xFFFFFFFFFFFFFFFF) & int(slots)
                     if node not in seen and wanted[slot >> 6] >> np.uint64(slot & 63) & np.uint64(1):
                         seen.add(node)
-                        kept[node] = shingles.tobytes()
-                if kept:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(list(kept), pa.int64()), pa.array(list(kept.values()), pa.binary())],
-                        ["node", "shingles"])
+                        kept[at] = node
+            if kept:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(kept.values()), pa.int64()), batch.column(0).take(pa.array(list(kept)))],
+                    ["node", "text"])
 
     return run
 
@@ -192,7 +197,7 @@ def _fetch(wanted: np.ndarray):
 def node_filter(nodes: DataFrame) -> np.ndarray:
     """A bitmap of the wanted nodes, 8 KB to 32 MB; it may pass others, never drops one.
 
-    It spares shuffling the sets that no pair needs. The joins after it decide.
+    It spares shuffling the texts that no pair needs. The joins after it decide.
     """
     slots = 1 << min(28, max(16, (16 * nodes.count()).bit_length()))
     slot = F.col("node").bitwiseAND(slots - 1)
@@ -208,8 +213,8 @@ def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+            sets = (shingles for chunk in chunks(batch.column(2).flatten()) for shingles in shingle_sets(chunk))
+            for x, y in zip(sets, sets):
                 both = np.sort(np.concatenate([x, y]))
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 linked.append(100 * common >= percent * (len(both) - common))
@@ -219,14 +224,13 @@ def _verify(percent: int):
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the threshold on their full sets."""
+    """Those of the distinct ``pairs(a, b)`` that reach the threshold on their full sets."""
     pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = stored(
-        texts.mapInArrow(_fetch(node_filter(wanted)), "node BIGINT, shingles BINARY")
-        .join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return stored(both.select("a", "b", "set_a", "set_b").mapInArrow(_verify(percent), "a BIGINT, b BIGINT"), "links")
+    ends = pairs.select(F.col("a").alias("node"), "a", "b").union(pairs.select("b", "a", "b"))
+    found = texts.mapInArrow(_fetch(node_filter(ends.select("node").distinct())), "node BIGINT, text STRING")
+    # One text of each node travels to its pairs, as it compresses better than its set of hashes.
+    both = found.dropDuplicates(["node"]).join(ends, "node").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+    return stored(both.mapInArrow(_verify(percent), "a BIGINT, b BIGINT"), "links")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -255,12 +259,12 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         "shared")
 
     placed, known = shared.withColumn("root", F.col("node")), []
-    for order in (F.struct("size", "node"), F.xxhash64("node"), F.xxhash64("node", F.lit(1))):
-        links = _links(_suffix_filter(_likeliest_pairs(placed, order, percent), nodes, percent), texts, percent)
+    for order in (F.struct("size", "node"), F.xxhash64("node")):
+        links = _links(_likeliest_pairs(placed, nodes, order, percent), texts, percent)
         roots = connected_components(reduce(DataFrame.union, known, links))
         known = [roots]
         placed = stored(
-            shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             .withColumn("least", F.min("root").over(by_shingle)).withColumn("most", F.max("root").over(by_shingle))
             .where("least < most").drop("least", "most"), "placed")
 
@@ -268,7 +272,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     across = placed.where(_opens(percent)).join(other, "shingle").where(
         "root != root_b AND (size < size_b OR size = size_b AND node < node_b)").where(_may_link("", "_b", percent))
     rest = _suffix_filter(_distinct_pairs(across, "node", "node_b"), nodes, percent)
-    more = _links(rest, texts, percent)
+    more = _links(rest.select("a", "b"), texts, percent)
 
     roots = connected_components(more.union(roots))
     rooted = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
