@@ -60,15 +60,21 @@ def ledger_summary(a: DataFrame, b: DataFrame) -> DataFrame:
     return _summary(a, "a").unionByName(_summary(b, "b"))
 
 
-def ledger_pair_join(a: DataFrame, b: DataFrame) -> DataFrame:
+def ledger_pair_join(a: DataFrame, b: DataFrame, pairs_per_part: int = 10_000_000) -> DataFrame:
     """Every same-account pair of an a-row and a b-row, with the two amounts summed.
 
-    An account with m rows in a and n in b gives m x n rows. A hot account
-    makes one big join key; adaptive execution splits that partition.
+    An account with m rows in a and n in b gives m x n rows. Its a-rows are dealt
+    over one part per ``pairs_per_part`` pairs and its b-rows repeated for each part,
+    so a hot account is the work of many tasks.
     """
-    left = a.select("account_id", F.col("amount").alias("a_amount"))
-    right = b.select("account_id", F.col("amount").alias("b_amount"))
-    return left.join(right, "account_id").select(
+    sizes = _per_account(a, "a").join(_per_account(b, "b"), "account_id")
+    parts = F.least(F.col("n_a"), F.floor(F.col("n_a") * F.col("n_b") / pairs_per_part) + 1).cast("int")
+    hot = sizes.select("account_id", parts.alias("parts")).where("parts > 1")
+    dealt = F.coalesce(F.pmod(F.xxhash64("line_no"), "parts"), F.lit(0)).cast("int")
+    left = a.join(hot, "account_id", "left").select("account_id", F.col("amount").alias("a_amount"), dealt.alias("part"))
+    every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    right = b.join(hot, "account_id", "left").select("account_id", F.col("amount").alias("b_amount"), every.alias("part"))
+    return left.join(right, ["account_id", "part"]).select(
         "account_id", (F.col("a_amount") + F.col("b_amount")).alias("pair_amount")
     )
 

@@ -35,14 +35,23 @@ def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw text files as a line table.
+    """Read raw text files as a line table, numbered in file order.
 
-    ``line_no`` comes from ``monotonically_increasing_id``: unique and
-    increasing within each file split, with gaps between splits, which is all
-    the ingestion jobs need (order only matters for an optional row cap).
+    Files count in the order of their paths. A line's number joins the rank of
+    its file split with its place in the task that reads it, so numbers
+    increase through each file and from file to file, with gaps between splits.
+    A first pass lists the splits, one row each. Files added later with greater
+    paths leave earlier numbers as they are.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    split = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    text = spark.read.text(path)
+    splits = sorted(map(tuple, text.select(*split).distinct().collect()))
+    ranks = spark.createDataFrame(
+        [(*found, rank) for rank, found in enumerate(splits)], "file STRING, start BIGINT, rank BIGINT"
+    )
+    return text.select(*split, place.alias("place"), F.col("value").alias("line")).join(ranks, ["file", "start"]).select(
+        (F.shiftleft("rank", 33) + F.col("place")).alias("line_no"), "line"
     )
 
 

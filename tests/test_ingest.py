@@ -237,3 +237,16 @@ def test_row_cap_counts_kept_lines_that_are_rejected(spark):
         expected = I.ingest_flights(lines.where(F.col("line_no").isin(list(cut)))).valid
         got = flights.capped_flights(lines, cap)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_text_lines_are_numbered_in_file_order(spark, tmp_path):
+    sizes = {"a.txt": 30, "b.txt": 4000, "c.txt": 1, "d.txt": 700}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{name} {i}\n" for i in range(size)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = [r.line for r in L.read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [f"{name} {i}" for name, size in sizes.items() for i in range(size)]

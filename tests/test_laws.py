@@ -215,5 +215,14 @@ def test_cutoff_selection_matches_sorting(spark):
     df = spark.range(0, 50_000).select((F.col("id") * 7 % 50_003).alias("x"))
     ordered = sorted(r[0] for r in df.collect())
     for n in (1, 999, 25_000, 49_999):
-        assert first_n_cutoff(df, "x", n, exact_limit=1_000) == ordered[n - 1]
+        assert first_n_cutoff(df, "x", n, ranges=16) == ordered[n - 1]
     assert first_n_cutoff(df, "x", 50_000) is None
+
+
+def test_hot_account_pairs_are_dealt_without_loss(spark):
+    a = spark.createDataFrame([(i, "99", i) for i in range(300)] + [(900, "7", 5), (901, None, 1)],
+                              "line_no BIGINT, account_id STRING, amount BIGINT")
+    b = spark.createDataFrame([(i, "99", 1000 * i) for i in range(40)] + [(50, "7", 2), (51, "8", 3)],
+                              "line_no BIGINT, account_id STRING, amount BIGINT")
+    got = sorted(map(tuple, bank.ledger_pair_join(a, b, pairs_per_part=500).collect()))
+    assert got == sorted([("99", i + 1000 * k) for i in range(300) for k in range(40)] + [("7", 7)])
