@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -156,16 +156,19 @@ def fit_rating_model(ratings: DataFrame, rank: int = 10, reg: float = 0.1, max_i
 
 
 def rating_model_quality(ratings: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    """Held-out RMSE of the factor model and of predicting the training mean."""
-    train, test = ratings.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
-    model = fit_rating_model(train)
-    scored = model.transform(test)
-    rmse = RegressionEvaluator(metricName="rmse", labelCol="rating").evaluate(scored)
+    """Held-out RMSE of the factor model and of predicting the training mean, on the same rows.
+
+    Ratings are held out by a hash of user and movie, so repeated ratings stay on one
+    side. Test rows whose user or movie was never trained on count for neither figure.
+    """
+    held_out = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(10_000)) < int(10_000 * test_fraction)
+    train = ratings.where(~held_out)
+    scored = fit_rating_model(train).transform(ratings.where(held_out))
     mean = train.agg(F.avg("rating")).first()[0]
-    base = test.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).first()[0]
-    spark = ratings.sparkSession
-    return spark.createDataFrame(
-        [(scored.count(), float(rmse), float(base))], "n_test BIGINT, rmse DOUBLE, baseline_rmse DOUBLE"
+    return scored.agg(
+        F.count("*").alias("n_test"),
+        F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)).alias("baseline_rmse"),
     )
 
 

@@ -84,3 +84,10 @@ def test_recommendations_exact_for_heavy_raters(spark, sf001):
     cols = ["user_id", "rank", "movie_id"]
     assert small.select(cols).exceptAll(large.select(cols)).count() == 0
     assert large.select(cols).exceptAll(small.select(cols)).count() == 0
+
+
+def test_rating_model_finds_planted_tastes(spark):
+    # Made-up ratings: users like the movies of their own kind.
+    rows = [(u, m, 5.0 if u % 2 == m % 2 else 1.0) for u in range(60) for m in range(40)]
+    quality = learning.rating_model_quality(spark.createDataFrame(rows, "user_id INT, movie_id INT, rating DOUBLE")).first()
+    assert quality.n_test > 300 and quality.rmse < 0.5 < 1.5 < quality.baseline_rmse
