@@ -50,13 +50,13 @@ SYMBOL = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Split a string column into chunks of about ``limit`` bytes; a longer text has its own.
+    """Split a string or binary column into chunks of about ``limit`` bytes; a longer text has its own.
 
     A null counts as an empty text.
     """
     if not len(column):
         return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
     body = column.buffers()[2]
     data = np.frombuffer(body, np.uint8) if body else np.zeros(0, np.uint8)
