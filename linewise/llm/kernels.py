@@ -38,7 +38,7 @@ class Chunk(NamedTuple):
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit integers."""
     x = x ^ (x >> np.uint64(33))
-    x = x * np.uint64(0xFF51AFD7ED558CCD)
+    x *= np.uint64(0xFF51AFD7ED558CCD)
     x ^= x >> np.uint64(33)
     x *= np.uint64(0xC4CEB9FE1A85EC53)
     x ^= x >> np.uint64(33)
@@ -89,6 +89,13 @@ def span_hash(sums: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarr
     return mix((sums[stop] - sums[first]) * _power("down", len(sums))[first])
 
 
+def run_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """:func:`span_hash` of every run of ``width`` symbols, in order."""
+    found = sums[width:] - sums[:-width]
+    found *= _power("down", len(sums))[:len(found)]
+    return mix(found)
+
+
 def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end and text index of each word; words end at separators and text ends."""
     if not len(data):

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linewise.llm.kernels import BASE, SYMBOL, Chunk, chunks, mix, prefix_sums, span_hash
+from linewise.llm.kernels import BASE, SYMBOL, Chunk, chunks, mix, prefix_sums, run_hashes, span_hash
 from linewise.llm.shingle_join import node_filter
 from linewise.llm.store import stored
 
@@ -52,18 +52,20 @@ def stretches(chunk: Chunk, width: int) -> tuple[np.ndarray, ...]:
     if len(chunk.data) < width:
         return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     sums = prefix_sums(SYMBOL[chunk.data])
-    at = np.arange(len(chunk.data) - GRAM + 1)
-    grams = span_hash(sums, at, at + GRAM)
+    grams = run_hashes(sums, GRAM)
     least = _sliding_least(grams, width - GRAM + 1)
-    text = np.repeat(np.arange(len(chunk.starts) - 1), np.diff(chunk.starts))[:len(least)]
-    inside = at[:len(least)] + width <= chunk.starts[text + 1]
     change = np.ones(len(least), bool)
-    passed = grams[:len(least) - 1] == least[:-1]
-    change[1:] = passed | (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    np.not_equal(least[1:], least[:-1], out=change[1:])
+    change[1:] |= grams[:len(least) - 1] == least[:-1]
+    # Suffixes that would run over the end of their text form stretches of their own.
+    bounds = np.concatenate([chunk.starts, chunk.starts[1:] - width + 1])
+    change[bounds[(bounds >= 0) & (bounds < len(least))]] = True
     first = np.flatnonzero(change)
     last = np.append(first[1:], len(least)) - 1
-    first, last = first[inside[first]], last[inside[first]]
-    return text[first], first, last, least[first], span_hash(sums, first, last + width)
+    text = np.searchsorted(chunk.starts, first, side="right") - 1
+    inside = first + width <= chunk.starts[text + 1]
+    text, first, last = text[inside], first[inside], last[inside]
+    return text, first, last, least[first], span_hash(sums, first, last + width)
 
 
 def blocks(chunk: Chunk, width: int) -> tuple[np.ndarray, ...]:
