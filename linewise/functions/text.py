@@ -121,6 +121,12 @@ def date_from_parts(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName)
     return F.concat_ws("-", as_col(year), as_col(month), as_col(day))
 
 
+def calendar_date(text: ColumnOrName) -> Column:
+    """The DATE that ``d-m-yyyy`` or ``yyyy-m-d`` text names; NULL for other text and days that do not exist."""
+    year_first = F.regexp_replace(as_col(text), r"\A([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z", "$3-$2-$1")
+    return F.when(year_first.rlike(r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"), year_first.try_cast("date"))
+
+
 def normalize_midnight(hhmm: ColumnOrName) -> Column:
     """Rewrite the clock time ``2400`` to ``0000``; the date does not move."""
     c = as_col(hhmm)

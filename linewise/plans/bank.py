@@ -12,12 +12,18 @@ per year first, so the only join that touches raw rows is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.functions import text as T
 from linewise.functions.numbers import truncating_divide
 from linewise.operators.ranking import top_rows
 from linewise.plans import inputs
+from linewise.sources import ingest as I
+from linewise.sources import lines as L
+from linewise.sources import storage
 
 DEBIT = "D"
 
@@ -157,6 +163,33 @@ def account_yearly_net(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def dated_ledger(a_lines: DataFrame, b_lines: DataFrame) -> DataFrame:
+    """Valid rows of both ledgers with signed amount and ``txn_date``, null where the text names no real day."""
+
+    def dated(ingested: I.Ingested, date_field: int) -> DataFrame:
+        date = T.calendar_date(T.field(T.split_fields(F.col("line")), date_field))
+        return ingested.outcomes.where(F.col("outcome") == I.VALID).withColumn("txn_date", date)
+
+    a, b = dated(I.ingest_ledger_a(a_lines), 2), dated(I.ingest_ledger_b(b_lines), 3)
+    return reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("ledger"), "line_no", "account_id", "txn_date",
+                  signed_amount(F.col("txn_type"), F.col("amount")).alias("amount"))
+        for name, df in (("a", a), ("b", b))])
+
+
+def ledger_monthly_balance(dated: DataFrame) -> DataFrame:
+    """Rows, net amount and running balance per account and calendar month, for statements.
+
+    ``dated`` comes from :func:`dated_ledger`; undated rows are left out. Rows are reduced
+    per month first, so the running sum holds an account's months, not its transactions.
+    """
+    monthly = dated.where("txn_date IS NOT NULL").groupBy(
+        "account_id", F.trunc("txn_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_txns"), F.sum("amount").cast("bigint").alias("net_amount"))
+    so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("balance", F.sum("net_amount").over(so_far))
+
+
 def accounts_in_one_ledger(a: DataFrame, b: DataFrame) -> DataFrame:
     """Accounts with valid rows in exactly one ledger, with that ledger's count and total."""
     stacked = a.select(F.lit("a").alias("ledger"), "account_id", "amount").unionByName(
@@ -230,6 +263,14 @@ def account_yearly_net_at(spark: SparkSession, folder: str) -> DataFrame:
     return account_yearly_net(*inputs.ledgers(spark, folder))
 
 
+def ledger_monthly_balance_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly balances; rows without a real date go to a quarantine table in a fresh shared folder."""
+    dated = dated_ledger(L.read_line_table(spark, folder, L.LEDGER_A), L.read_line_table(spark, folder, L.LEDGER_B))
+    undated = dated.where("txn_date IS NULL").select("ledger", "line_no")
+    undated.write.parquet(storage.fresh_folder(spark, "undated_ledger_rows"))
+    return ledger_monthly_balance(dated)
+
+
 def accounts_in_one_ledger_at(spark: SparkSession, folder: str) -> DataFrame:
     return accounts_in_one_ledger(*inputs.ledgers(spark, folder))
 

@@ -97,6 +97,14 @@ def arrest_rate_by_type(incidents: DataFrame) -> DataFrame:
     )
 
 
+def incident_arrest_trend(incidents: DataFrame) -> DataFrame:
+    """Rows, arrests and the share of rows with an arrest per year and exact primary type."""
+    return incidents.groupBy("year", "primary_type").agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.count_if(is_arrest()).alias("n_arrests"),
+    ).withColumn("arrest_share", F.col("n_arrests") / F.col("n_incidents"))
+
+
 def incidents_by_district_year_type(incidents: DataFrame) -> DataFrame:
     """Rows and arrests per (district, year, primary type)."""
     return incidents.groupBy("district", "year", "primary_type").agg(
@@ -155,6 +163,10 @@ def arrest_rate_by_type_at(spark: SparkSession, folder: str) -> DataFrame:
     return arrest_rate_by_type(inputs.incidents(spark, folder))
 
 
+def incident_arrest_trend_at(spark: SparkSession, folder: str) -> DataFrame:
+    return incident_arrest_trend(inputs.incidents(spark, folder))
+
+
 def incidents_by_district_year_type_at(spark: SparkSession, folder: str) -> DataFrame:
     return incidents_by_district_year_type(inputs.incidents(spark, folder))
 

@@ -182,11 +182,6 @@ def airline_report_lines(report: DataFrame) -> DataFrame:
     return report.select("airline", line.alias("line"))
 
 
-def write_report_lines(lines: DataFrame, path: str) -> None:
-    """Write the ``line`` column as text files in a new folder ``path``; order is free."""
-    lines.select("line").write.text(path)
-
-
 def airline_monthly_delays(flights: DataFrame) -> DataFrame:
     """Per airline and month: flights, late departures, percentage and mean delay."""
     month = as_integer(F.split(F.col("flight_date"), "-").getItem(1)).alias("month")
@@ -282,20 +277,11 @@ def approx_delay_quantiles_by_airline_at(spark: SparkSession, folder: str) -> Da
 
 
 def airline_report_text_at(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Render the flagship report as text lines and write them to ``output``.
-
-    The rendered rows are written once as a table (one scan of the input),
-    the text files are written from that table, and the table is returned.
-    ``output`` defaults to a fresh folder under the shared checkpoint folder.
-    """
+    """Render the flagship report as text lines and write them to ``output``, a fresh shared folder by default."""
     from linewise.sources import storage
 
-    output = output or storage.fresh_folder(spark, "airline_report_text")
     rendered = airline_report_lines(airline_delay_report(inputs.flights(spark, folder)))
-    rendered.write.parquet(f"{output}/rows")
-    table = spark.read.parquet(f"{output}/rows")
-    write_report_lines(table, f"{output}/text")
-    return table
+    return storage.write_report(rendered, "airline_report_text", output)
 
 
 def airport_route_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:

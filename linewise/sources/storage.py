@@ -66,3 +66,18 @@ def read_valid(spark: SparkSession, path: str, columns: tuple[str, ...]) -> Data
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined lines written by :func:`write_ingested`."""
     return spark.read.parquet(path).where(F.col("outcome") == "rejected").select("line_no", "line")
+
+
+def write_report(rendered: DataFrame, purpose: str, output: str | None = None) -> DataFrame:
+    """Write a rendered report and return it as a table.
+
+    The rows are written once as a table under ``output/rows``; their ``line`` column goes
+    from there to text files under ``output/text``, in any order. ``output`` defaults to a
+    fresh shared folder named for ``purpose``.
+    """
+    spark = rendered.sparkSession
+    output = output or fresh_folder(spark, purpose)
+    rendered.write.parquet(f"{output}/rows")
+    table = spark.read.parquet(f"{output}/rows")
+    table.select("line").write.text(f"{output}/text")
+    return table

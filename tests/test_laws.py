@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linewise.plans import bank, crime, emergency, flights, inputs, movies
+from linewise.sources import storage
 
 
 @pytest.fixture(scope="module")
@@ -132,8 +133,8 @@ def test_quantiles_within_rank_error(fl):
 
 def test_report_text_round_trip(spark, fl, scratch):
     lines = flights.airline_report_lines(flights.airline_delay_report(fl))
-    flights.write_report_lines(lines, f"{scratch}/text")
-    back = sorted(r[0] for r in spark.read.text(f"{scratch}/text").collect())
+    storage.write_report(lines, "report", f"{scratch}/report")
+    back = sorted(r[0] for r in spark.read.text(f"{scratch}/report/text").collect())
     assert back == sorted(r["line"] for r in lines.collect())
 
 
