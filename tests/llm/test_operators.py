@@ -174,6 +174,14 @@ def test_personal_data_spans_and_masks(spark):
     assert "<card>" in masked[1] and "4111 1111 1111 1111" not in masked[1] and "10.0.0.256" in masked[1]
 
 
+def test_account_numbers_end_before_what_follows(spark):
+    numbers = ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "NO93 8601 1117 947", "GB82WEST12345698765432"]
+    tails = [" BIC COBADEFFXXX", " 2024", " 18 EUR", ", then", ""]
+    texts = [(i, "pay " + n + t) for i, (n, t) in enumerate((n, t) for n in numbers for t in tails)]
+    masked = mask_personal_data(spark.createDataFrame(texts, "doc_id BIGINT, text STRING")).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == ["pay <iban>" + t for _ in numbers for t in tails]
+
+
 def test_vector_links_match_every_pair(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(300, 16))
