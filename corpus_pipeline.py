@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents its
 predecessor kept and the dataset folder, and returns the documents it keeps, with the
-same columns; the last returns the pieces of the packed sequences.
+same columns; the last returns the pieces of the packed sequences. Stages decide about each
+row by itself, so ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -10,26 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.llm.mixing import words_taken
+from linewise.llm.mixing import words_taken_by_row
 from linewise.llm.packing import pack_documents
 from linewise.llm.personal_data import mask_personal_data
 from linewise.llm.quality import score_quality
 from linewise.llm.queries import word_tokenizer
 from linewise.llm.shingle_join import near_duplicates
-from linewise.llm.store import stored
+from linewise.llm.store import numbered, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    rejected = score_quality(rows, labels).where("predicted = 0").select("row")
+    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows."""
-    copies = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, and one of repeated rows.
+
+    A document without an id is kept only if its whole group has none.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,10 +52,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document appears as often as the mix takes its words, to the nearest whole number.
     Documents without words stay once.
     """
-    taken = words_taken(docs).groupBy("doc_id").agg(F.sum("taken").alias("taken"), F.sum("size").alias("size"))
-    copies = taken.select("doc_id", F.when(F.col("size") == 0, 1).otherwise(
+    rows = numbered(docs)
+    copies = words_taken_by_row(rows).select("row", F.when(F.col("size") == 0, 1).otherwise(
         F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = rows.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*docs.columns)
 
 

@@ -97,10 +97,10 @@ def mix_sources(
     by passing over its shuffled documents as often as needed; so a document is taken at
     most ``most`` times, rounded up. Null and empty texts have size 0 and no piece.
     Repeated ids keep their rows; null sources form a source. No rows give no mix.
+    ``row`` is that of the documents if they have one, and a new number otherwise.
     """
-    sized = stored(
-        documents.select("doc_id", "source", word_count().alias("size"))
-        .withColumn("row", F.monotonically_increasing_id()), "sized")
+    row = F.col("row") if "row" in documents.columns else F.monotonically_increasing_id()
+    sized = stored(documents.select("doc_id", "source", word_count().alias("size"), row.alias("row")), "sized")
     targets = stored(source_targets(sized, weights, share, most), "targets")
     known = sized.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
     known = stored(known.select("row", "doc_id", "size", "source_id", "source_size", "target")
@@ -125,9 +125,15 @@ def mix_sources(
     return mix, known.select("row", "doc_id", "size", "source_size", "target")
 
 
-def words_taken(documents: DataFrame, **settings) -> DataFrame:
-    """Per document: ``size``, ``source_size``, ``target`` and the words ``taken`` by the mix."""
+def words_taken_by_row(documents: DataFrame, **settings) -> DataFrame:
+    """Per ``row``: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken`` by the mix."""
     mix, known = mix_sources(documents, **settings)
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return known.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+        "row", "doc_id", "size", "source_size", "target",
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+
+
+def words_taken(documents: DataFrame, **settings) -> DataFrame:
+    """Per document: ``size``, ``source_size``, ``target`` and the words ``taken`` by the mix."""
+    return words_taken_by_row(documents, **settings).drop("row")

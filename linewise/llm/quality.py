@@ -77,10 +77,15 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 
 
 def pooled_vectors(documents: DataFrame, vectors: np.ndarray) -> DataFrame:
-    """``(doc_id, vector)``: the mean word vector of each row; zeros for texts without words."""
+    """``(doc_id, vector)``: the mean word vector of each row; zeros for texts without words.
+
+    A column ``row`` of the documents is kept.
+    """
+    names = [name for name in ("doc_id", "row") if name in documents.columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
+            for chunk in chunks(batch.column(len(names))):
                 bins, text = word_bins(chunk)
                 bounds = np.searchsorted(text, np.arange(len(chunk.starts)))
                 pooled = np.zeros((len(chunk.starts) - 1, SIZE), np.float32)
@@ -88,12 +93,12 @@ def pooled_vectors(documents: DataFrame, vectors: np.ndarray) -> DataFrame:
                     if to > at:
                         pooled[i] = vectors[bins[at:to]].mean(axis=0)
                 ends = np.arange(0, pooled.size + 1, SIZE, dtype=np.int32)
+                kept = [column.slice(chunk.first, len(pooled)) for column in batch.columns[:len(names)]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, len(pooled)), pa.ListArray.from_arrays(ends, pooled.ravel())],
-                    ["doc_id", "vector"])
+                    [*kept, pa.ListArray.from_arrays(ends, pooled.ravel())], [*names, "vector"])
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id BIGINT, vector ARRAY<FLOAT>")
+    return documents.select(*[F.col(name).cast("bigint") for name in names], "text").mapInArrow(
+        run, "".join(f"{name} BIGINT, " for name in names) + "vector ARRAY<FLOAT>")
 
 
 class Network:
@@ -143,7 +148,7 @@ def score_quality(documents: DataFrame, labelled: DataFrame, threshold: float =
     at most ``most_labelled`` of them, picked by hash, and their texts. ``score`` is the
     probability of label 1, ``predicted`` is 1 from ``threshold`` on. Null and empty texts
     are scored as texts without words. Without labels of both kinds every score is their
-    mean, or 1 if there are none.
+    mean, or 1 if there are none. A column ``row`` of the documents is kept after ``doc_id``.
     """
     pooled = stored(pooled_vectors(documents, word_vectors(documents.select("text"))), "pooled")
     sample = labelled.where("label IS NOT NULL").join(pooled, "doc_id").orderBy(
@@ -153,13 +158,15 @@ def score_quality(documents: DataFrame, labelled: DataFrame, threshold: float =
     if len(set(y)) == 2:
         network = Network(np.stack(sample.column("vector").to_numpy()).astype(float), y)
     constant = float(y.mean()) if len(y) else 1.0
+    names = pooled.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column(1).flatten().to_numpy().reshape(-1, SIZE)
+            x = batch.column(len(names)).flatten().to_numpy().reshape(-1, SIZE)
             score = network.probability(x) if network else np.full(len(x), constant)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(score), pa.array((score >= threshold).astype(np.int32))],
-                ["doc_id", "score", "predicted"])
+                [*batch.columns[:len(names)], pa.array(score), pa.array((score >= threshold).astype(np.int32))],
+                [*names, "score", "predicted"])
 
-    return pooled.mapInArrow(run, "doc_id BIGINT, score DOUBLE, predicted INT")
+    return pooled.mapInArrow(
+        run, "".join(f"{name} BIGINT, " for name in names) + "score DOUBLE, predicted INT")

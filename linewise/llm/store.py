@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linewise.sources.storage import fresh_folder
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """Store ``df`` with a distinct number ``row`` for each row, the same in every later read."""
+    return stored(df.withColumn("row", F.monotonically_increasing_id()), "numbered")
