@@ -1,10 +1,10 @@
 """Language identification with character language models.
 
-Each language has an interpolated Kneser-Ney model of four letters, counted over all
-training texts. Letters are lower-cased and folded into 63 classes, so that a model has at
+Each language has an interpolated Kneser-Ney model of four letters, counted over its
+training texts but for a twentieth. Letters are lower-cased and folded into 63 classes, so that a model has at
 most 2^24 entries. The four-letter probabilities of all languages stand beside each other
 in one array sorted by key. A text gets the language with the lowest cross-entropy per
-letter, and counts as unfamiliar when that is above what training texts show.
+letter, and counts as unfamiliar when that is above what the left-out texts show.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linewise.llm.kernels import Chunk, chunks, mix
-from linewise.llm.store import stored
 
 DISCOUNT = 0.75
 BITS = 6
@@ -129,16 +128,26 @@ class LetterModels:
         return scores
 
 
-def identify_languages(documents: DataFrame, labelled: DataFrame, sure_letters: int = 40) -> DataFrame:
+def identify_languages(documents: DataFrame, labelled: DataFrame, sure_letters: int = 40,
+                       least_left_out: int = 20) -> DataFrame:
     """``(doc_id, lang_pred, score, entropy, unfamiliar)`` for every row of ``documents(doc_id, text)``.
 
-    The models learn from all rows of ``labelled(lang, text)`` with a language. ``score``
+    The models learn from the rows of ``labelled(lang, text)`` with a language. ``score``
     is the posterior of the best language, with evidence counted for at most
     ``sure_letters`` letters. Texts without a letter, and null, are ``und`` with score 0,
-    as is every text when nothing is labelled. ``unfamiliar`` marks a cross-entropy
-    above that of 99.9 % of the texts given the same language.
+    as is every text when nothing is labelled.
+
+    About one in 20 labelled texts, picked by hash, is left out of a language's counts if it
+    has ``least_left_out`` such texts. ``unfamiliar`` marks a cross-entropy above that of
+    99.9 % of them. Languages with fewer learn from all their texts and take the highest
+    limit of the others; without any limit only ``und`` is unfamiliar.
     """
-    table = gram_counts(labelled.where("lang IS NOT NULL")).toArrow()
+    spare = F.pmod(F.xxhash64("text"), F.lit(20)) == 0
+    named = labelled.where("lang IS NOT NULL").select("lang", "text", spare.alias("spare"))
+    enough = [r.lang for r in named.where("spare AND text IS NOT NULL").groupBy("lang").count().where(
+        F.col("count") >= least_left_out).collect()]
+    left_out = F.col("spare") & F.col("lang").isin(enough)
+    table = gram_counts(named.where(~left_out)).toArrow()
     models = None
     if len(table):
         models = LetterModels(*[table.column(c).to_numpy() for c in ("lang", "gram", "n")])
@@ -163,10 +172,14 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, sure_letters:
                         names[owner] = models.langs[k]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, rows), pa.array(names, pa.string()), pa.array(scores),
-                     pa.array(entropies, from_pandas=True)], ["doc_id", "lang_pred", "score", "entropy"])
-
-    scored = stored(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "doc_id BIGINT, lang_pred STRING, score DOUBLE, entropy DOUBLE"), "languages")
-    limits = scored.groupBy("lang_pred").agg(F.percentile_approx("entropy", 0.999, 10_000).alias("most"))
-    return scored.join(F.broadcast(limits), "lang_pred").select(
-        "doc_id", "lang_pred", "score", "entropy", F.coalesce(F.col("entropy") > F.col("most"), F.lit(True)).alias("unfamiliar"))
+                     pa.array(entropies, from_pandas=True)], [batch.schema.names[0], "lang_pred", "score", "entropy"])
+
+    found = "lang_pred STRING, score DOUBLE, entropy DOUBLE"
+    judged = named.where(left_out).select("lang", "text").mapInArrow(run, f"lang STRING, {found}")
+    limits = {r.lang: r.most for r in judged.where("lang = lang_pred").groupBy("lang").agg(
+        F.percentile_approx("entropy", 0.999, 10_000).alias("most")).collect()}
+    most = F.lit(max(limits.values(), default=float("inf")))
+    for lang, limit in limits.items():
+        most = F.when(F.col("lang_pred") == lang, limit).otherwise(most)
+    scored = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, f"doc_id BIGINT, {found}")
+    return scored.withColumn("unfamiliar", F.coalesce(F.col("entropy") > most, F.lit(True)))

@@ -209,6 +209,20 @@ def test_held_out_texts_are_scored_well(spark, sf001):
     assert found.where("lang_pred = lang").count() >= 0.98 * found.count()
 
 
+def test_texts_in_an_unlearned_language_are_unfamiliar(spark):
+    # Made-up languages: each draws its words from its own letters.
+    def speak(letters: str, seed: int) -> str:
+        draw = np.random.default_rng(seed)
+        return " ".join("".join(draw.choice(list(letters), 5)) for _ in range(60))
+
+    known = [("aa", speak("abcdefgh", i)) for i in range(1000)] + [("bb", speak("ijklmnop", i)) for i in range(1000)]
+    asked = [(i, speak("abcdefgh", 5000 + i)) for i in range(100)] + [(i, speak("qrstuvwxyz", i)) for i in range(100, 200)]
+    found = identify_languages(spark.createDataFrame(asked, "doc_id BIGINT, text STRING"),
+                               spark.createDataFrame(known, "lang STRING, text STRING")).collect()
+    assert sum(r.unfamiliar for r in found if r.doc_id < 100) <= 10
+    assert all(r.unfamiliar for r in found if r.doc_id >= 100)
+
+
 def test_held_out_toxic_texts_are_found(spark, data_root):
     # Each language has its own toxic words, so this needs the larger label table.
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
