@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linewise.llm.filter_audit import audit_filters
 from linewise.llm.fingerprints import fingerprint_edits
 from linewise.llm.languages import identify_languages
 from linewise.llm.mixing import words_taken
 from linewise.llm.packing import pack_documents
 from linewise.llm.personal_data import span_digest
 from linewise.llm.quality import score_quality
+from linewise.llm.ranked_search import search
 from linewise.llm.repeats import remove_repeats
 from linewise.llm.shingle_join import near_duplicates
+from linewise.llm.token_counts import count_tokens
 from linewise.llm.toxicity import score_toxicity
 from linewise.llm.vector_links import linked_vectors
 
@@ -90,3 +93,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once repeated passages are removed."""
     left = remove_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per source, in every order of applying them."""
+    return audit_filters(spark.read.parquet(f"{folder}/documents.parquet"),
+                         spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the byte-level tokenizer, and which exceed 1,024."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
