@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 from linewise.llm.store import stored
 
 #: Columns that a document's row gains, then those of a dictionary's row; the others are null.
-ROW = "shard BIGINT, codes BINARY, counts BINARY"
+ROW = "shard BIGINT, entries BINARY"
 TERM = "term BINARY, code INT"
 VALUES = "shard BIGINT, code INT, value BIGINT"
 
@@ -37,8 +38,16 @@ class Shard(NamedTuple):
     counts: np.ndarray
 
 
-def _deltas(codes: np.ndarray) -> bytes:
-    return np.diff(codes, prepend=np.uint32(0)).tobytes()
+def _pack(codes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Steps between ascending codes, then the counts; equal bytes of all numbers lie together."""
+    numbers = np.concatenate([np.diff(codes, prepend=np.uint32(0)), counts])
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+    steps, counts = np.split(numbers.astype(np.int64), 2)
+    return np.cumsum(steps), counts
 
 
 def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema: pa.Schema):
@@ -54,10 +63,11 @@ def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = make_split()
+        compress = zstandard.ZstdCompressor(level=1).compress
         shard, size = TaskContext.get().partitionId() << 32, 0
         codes: dict = defaultdict(count().__next__)
         for batch in batches:
-            rows: dict[str, list] = {"shard": [], "codes": [], "counts": []}
+            rows: dict[str, list] = {"shard": [], "entries": []}
             for text in batch.column("text").cast(pa.binary()):
                 text = text.as_py() or b""
                 if size and size + len(text) > shard_bytes:
@@ -67,8 +77,8 @@ def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema
                 row = np.fromiter(map(codes.__getitem__, found), np.uint32, len(found))
                 order = np.argsort(row)
                 rows["shard"].append(shard)
-                rows["codes"].append(_deltas(row[order]))
-                rows["counts"].append(np.fromiter(found.values(), np.uint32, len(found))[order].tobytes())
+                counts = np.fromiter(found.values(), np.uint32, len(found))
+                rows["entries"].append(compress(_pack(row[order], counts[order])))
                 size += len(text)
             kept = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             yield filled(kept | {name: pa.array(column) for name, column in rows.items()})
@@ -130,12 +140,12 @@ def by_shard(matrix: DataFrame, values: DataFrame, measure: Callable[[Shard], di
     def run(rows: pa.Table, terms: pa.Table) -> pa.Table:
         value_of = np.zeros(len(terms), np.int64)
         value_of[terms.column("code").to_numpy()] = terms.column("value").to_numpy()
-        codes = [np.cumsum(np.frombuffer(packed, np.uint32)) for packed in rows.column("codes").to_pylist()]
-        counts = b"".join(rows.column("counts").to_pylist())
-        starts = np.concatenate([[0], np.cumsum([len(row) for row in codes])]).astype(np.int64)
-        columns = np.concatenate(codes).astype(np.int64) if codes else np.zeros(0, np.int64)
-        shard = Shard(starts, value_of[columns], np.frombuffer(counts, np.uint32).astype(np.int64))
-        found = measure(shard)
+        decompress = zstandard.ZstdDecompressor().decompress
+        none = np.zeros(0, np.int64)
+        entries = [_unpack(decompress(packed)) for packed in rows.column("entries").to_pylist()]
+        starts = np.concatenate([[0], np.cumsum([len(codes) for codes, _ in entries])]).astype(np.int64)
+        codes, counts = (np.concatenate([none, *part]) for part in ([e[0] for e in entries], [e[1] for e in entries]))
+        found = measure(Shard(starts, value_of[codes], counts))
         return pa.table([*[rows.column(name) for name in names], *map(pa.array, found.values())], [*names, *found])
 
     documents = matrix.where("term IS NULL").drop("term", "code")
