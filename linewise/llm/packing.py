@@ -8,8 +8,12 @@ of the others, and what is left of a group is cut into powers of two.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+#: Letters that lower-casing keeps in place, then signs that form a token group of their own.
+PLAIN_WORD = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 Piece = tuple[int, int, int]  # document in its group, first token, tokens
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join two words; frequent words are looked up."""
+    """Token ids of texts, for tokenizers that never join two words; words seen before are looked up."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -32,19 +38,55 @@ class WordTokenizer:
 
         self.encoder = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        described = json.loads(self.encoder.to_str())
+        suffix = described["model"].get("end_of_word_suffix")
+        # Plain words need no normalizing or splitting rules, so that many can be encoded in one text.
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        described |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {
+            "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
+        self.plain = Tokenizer.from_str(json.dumps(described)) if suffix else None
+        self.closes = np.zeros(self.encoder.get_vocab_size(), bool)
+        for token, i in self.encoder.get_vocab().items():
+            self.closes[i] = bool(suffix) and token.endswith(suffix)
+
+    def _learn_plain(self, words: list[bytes], groups: list[tuple[str, str]]) -> None:
+        """Encode plain words, 200 to a text; a token that closes a group shows where it ends."""
+        texts = [f"{letters} {signs}".lower() for letters, signs in groups]
+        joined = [" ".join(texts[at:at + 200]) for at in range(0, len(texts), 200)]
+        coded = self.plain.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.array(text.ids, "<u4") for text in coded])
+        last = np.cumsum([1 + bool(signs) for _, signs in groups]) - 1
+        stops = (4 * (np.flatnonzero(self.closes[ids])[last] + 1)).tolist()
+        data = ids.tobytes()
+        for word, start, stop in zip(words, [0, *stops[:-1]], stops, strict=True):
+            self.known[word] = data[start:stop]
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = [PLAIN_WORD(word.decode()) if self.plain else None for word in words]
+        plain = [(word, match.groups()) for word, match in zip(words, found, strict=True) if match]
+        if plain:
+            self._learn_plain(*map(list, zip(*plain, strict=True)))
+        other = [word for word, match in zip(words, found, strict=True) if not match]
+        coded = self.encoder.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
+        for word, code in zip(other, coded, strict=True):
+            self.known[word] = np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         split = [text.split() for text in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        coded = self.encoder.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        for word, code in zip(new, coded, strict=True):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+            for word in list(islice(self.known, CACHED_WORDS // 2)):
+                del self.known[word]
+        self._learn(list(set().union(*split).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that later tasks know the earlier ones' words."""
+    return WordTokenizer(path)
+
+
 def first_fit_decreasing(sizes: list[int], capacity: int) -> list[list[int]]:
     """Place each item, largest first, into the first bin with room; the bins' items.
 
@@ -123,7 +165,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int, group_tokens: int):
             [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         number = TaskContext.get().partitionId() << 40
         documents: list[int | None] = []
         coded: list[bytes] = []
