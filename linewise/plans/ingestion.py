@@ -16,26 +16,27 @@ from linewise.sources import lines as L
 from linewise.sources import storage
 
 
-def run_ingest(spark: SparkSession, table: str, lines: DataFrame, output: str) -> str:
-    """Ingest ``lines`` as ``table`` and write typed rows plus quarantine under ``output``.
+def run_ingest(
+    spark: SparkSession, table: str, lines: DataFrame, output: str, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Ingest ``lines`` as ``table``, write typed rows plus quarantine under ``output`` and read the typed rows back.
 
-    Returns the written folder; read it back with :func:`storage.read_valid`
-    and :func:`storage.read_rejected`.
+    They lie in ``<output>/<table>``; :func:`storage.read_rejected` reads the quarantined lines.
     """
     path = f"{output.rstrip('/')}/{table}"
-    storage.write_ingested(INGEST_JOBS[table](lines), path)
-    return path
+    ingested = INGEST_JOBS[table](lines)
+    storage.write_ingested(ingested, path)
+    return storage.read_valid(spark, path, ingested, columns)
 
 
-def run_ingest_files(spark: SparkSession, table: str, text_path: str, output: str) -> str:
-    """Same as :func:`run_ingest`, reading raw text files instead of a line table."""
-    return run_ingest(spark, table, L.read_text_lines(spark, text_path), output)
+def text_folder_to_line_table(spark: SparkSession, text_path: str, output: str) -> DataFrame:
+    """Number the lines of a folder of text files and write them as the line table ``output``."""
+    L.read_text_lines(spark, text_path).write.parquet(output)
+    return spark.read.schema(L.LINE_SCHEMA).parquet(output)
 
 
 def _valid(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    lines = L.read_line_table(spark, folder, table)
-    path = run_ingest(spark, table, lines, storage.fresh_folder(spark, "ingest"))
-    return storage.read_valid(spark, path, INGEST_JOBS[table](lines).columns)
+    return run_ingest(spark, table, L.read_line_table(spark, folder, table), storage.fresh_folder(spark, "ingest"))
 
 
 def ingest_ledger_a_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,12 +69,3 @@ def ingest_movies_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_ratings_at(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder, L.RATINGS)
-
-
-def scan_text_lines_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Round trip of the text source: the flight lines written as plain text
-    files to a fresh folder and read back as a line table (``line`` only;
-    line numbers are re-derived from file positions)."""
-    out = storage.fresh_folder(spark, "text_lines")
-    L.lines_to_text(L.read_line_table(spark, folder, L.FLIGHTS), out)
-    return L.read_text_lines(spark, out).select("line")

@@ -43,14 +43,13 @@ def _out(output: str, name: str) -> str:
 def _write(df: DataFrame, output: str, name: str) -> DataFrame:
     """Write a result under the output folder (never over an existing one) and read it back."""
     df.write.parquet(_out(output, name))
-    return df.sparkSession.read.parquet(_out(output, name))
+    return df.sparkSession.read.schema(df.schema).parquet(_out(output, name))
 
 
 def _ingest(
     spark: SparkSession, table: str, path: str, output: str, text: bool, columns: tuple[str, ...]
 ) -> DataFrame:
-    written = run_ingest(spark, table, _lines(spark, path, text), output)
-    return storage.read_valid(spark, written, columns)
+    return run_ingest(spark, table, _lines(spark, path, text), output, columns)
 
 
 # Bank ledgers --------------------------------------------------------------
@@ -264,8 +263,7 @@ def flight_delay_job(
     lines = _lines(spark, flights_path, text)
     if cap is not None:
         lines = flights.cap_kept_lines(lines, cap)
-    written = run_ingest(spark, L.FLIGHTS, lines, output)
-    typed = storage.read_valid(spark, written, ("airline", "dep_delay", "arr_delay", "distance"))
+    typed = run_ingest(spark, L.FLIGHTS, lines, output, ("airline", "dep_delay", "arr_delay", "distance"))
     late_dep, late_arr = F.col("dep_delay") > 0, F.col("arr_delay") > 0
     per_airline = _write(
         typed.groupBy("airline").agg(

@@ -29,6 +29,15 @@ def _pending(lines: DataFrame, after: int) -> tuple[DataFrame, int | None]:
     return fresh.where(F.col("line_no") <= F.lit(top)), int(top)
 
 
+def _balances(ledger_a_lines: DataFrame, ledger_b_lines: DataFrame) -> DataFrame:
+    """Balance and number of transactions per account in these lines."""
+    signed = bank.signed_ledger(I.ingest_ledger_a(ledger_a_lines).valid, I.ingest_ledger_b(ledger_b_lines).valid)
+    return signed.groupBy("account_id").agg(
+        F.sum("amount").cast("bigint").alias("balance"),
+        F.count(F.lit(1)).alias("n_txns"),
+    )
+
+
 def account_balance_upsert(
     spark: SparkSession, table: str, ledger_a_lines: DataFrame, ledger_b_lines: DataFrame
 ) -> int | None:
@@ -44,13 +53,7 @@ def account_balance_upsert(
     b_lines, b_top = _pending(ledger_b_lines, marks["b"])
     if a_top is None and b_top is None:
         return None
-    signed = bank.signed_ledger(
-        I.ingest_ledger_a(a_lines).valid, I.ingest_ledger_b(b_lines).valid
-    )
-    batch = signed.groupBy("account_id").agg(
-        F.sum("amount").cast("bigint").alias("balance"),
-        F.count(F.lit(1)).alias("n_txns"),
-    )
+    batch = _balances(a_lines, b_lines)
 
     def add(stacked: DataFrame) -> DataFrame:
         return stacked.groupBy("account_id").agg(
@@ -87,7 +90,7 @@ def account_balance_upsert_at(spark: SparkSession, folder: str) -> DataFrame:
     b = L.read_line_table(spark, folder, L.LEDGER_B)
     account_balance_upsert(spark, table, a, b)
     account_balance_upsert(spark, table, a, b)
-    return upsert.read_current(spark, table)
+    return upsert.read_current(spark, table) or _balances(a, b)
 
 
 def movie_catalog_upsert_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,4 +98,5 @@ def movie_catalog_upsert_at(spark: SparkSession, folder: str) -> DataFrame:
     lines = L.read_line_table(spark, folder, L.MOVIES)
     movie_catalog_upsert(spark, table, lines)
     movie_catalog_upsert(spark, table, lines)
-    return upsert.read_current(spark, table).select(*movies.CATALOG_COLUMNS)
+    catalog = upsert.read_current(spark, table) or movies.current_catalog(I.ingest_movies(lines).valid)
+    return catalog.select(*movies.CATALOG_COLUMNS)

@@ -7,9 +7,11 @@ holds one line table per input file, stored as ``<folder>/<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linewise.sources.storage import fresh_folder
+
 LINE_SCHEMA = "line_no BIGINT, line STRING"
 
 LEDGER_A = "ledger_a_lines"
@@ -35,24 +37,35 @@ def read_line_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw text files as a line table, numbered in file order.
+    """Read a folder of raw text files as a line table, numbered 1, 2, 3 ... without gaps.
 
-    Files count in the order of their paths. A line's number joins the rank of
-    its file split with its place in the task that reads it, so numbers
-    increase through each file and from file to file, with gaps between splits.
-    A first pass lists the splits, one row each. Files added later with greater
-    paths leave earlier numbers as they are.
+    Files count in the order of their paths, each from top to bottom; LF, CRLF and CR end a
+    line. The text is read once into the shared work folder, each line with its place in
+    the block of its file that one task reads. The blocks' line counts then add up to the
+    number before each block. So numbers depend neither on how Spark divides the files nor
+    on files with later names.
     """
-    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    split = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
-    text = spark.read.text(path)
-    splits = sorted(map(tuple, text.select(*split).distinct().collect()))
-    ranks = spark.createDataFrame(
-        [(*found, rank) for rank, found in enumerate(splits)], "file STRING, start BIGINT, rank BIGINT"
-    )
-    return text.select(*split, place.alias("place"), F.col("value").alias("line")).join(ranks, ["file", "start"]).select(
-        (F.shiftleft("rank", 33) + F.col("place")).alias("line_no"), "line"
-    )
+    block = ["file", "start"]
+    staged = _stage(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "text_lines")
+    blocks = staged.groupBy(*block).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    # Paths are stored as URIs; files are ordered by their names as written.
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    files = blocks.groupBy("file").agg(F.sum("n").alias("n")).select(
+        "file", F.sum("n").over(before.orderBy(name)).alias("in_files"))
+    offsets = blocks.withColumn("in_blocks", F.sum("n").over(before.partitionBy("file").orderBy("start"))).join(
+        files, "file").select(*block, (F.coalesce("in_files", F.lit(0)) + F.coalesce("in_blocks", F.lit(0))
+                                       - F.col("first") + 1).alias("shift"))
+    # One row per block of text; once written, its size tells Spark whether to broadcast it.
+    return staged.join(_stage(offsets, "text_blocks"), block).select((F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def _stage(df: DataFrame, purpose: str) -> DataFrame:
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def lines_to_text(lines: DataFrame, path: str) -> None:

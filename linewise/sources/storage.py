@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linewise.sources.ingest import VALID, Ingested
+from linewise.sources.ingest import REJECTED, VALID, Ingested
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -58,14 +58,23 @@ def outcome_rows(ingested: Ingested) -> DataFrame:
     return ingested.outcomes.select(*cols)
 
 
-def read_valid(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    """Typed rows written by :func:`write_ingested`."""
-    return spark.read.parquet(path).where(F.col("outcome") == VALID).select(*columns)
+def read_valid(
+    spark: SparkSession, path: str, ingested: Ingested, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Typed rows that :func:`write_ingested` wrote for ``ingested``, or some columns of them.
+
+    The schema comes from the ingestion, so an input without valid lines reads as an empty table.
+    """
+    return _written(spark, path, ingested, VALID).select(*(columns or ingested.columns))
+
+
+def read_rejected(spark: SparkSession, path: str, ingested: Ingested) -> DataFrame:
+    """Quarantined lines that :func:`write_ingested` wrote for ``ingested``."""
+    return _written(spark, path, ingested, REJECTED).select("line_no", "line")
 
 
-def read_rejected(spark: SparkSession, path: str) -> DataFrame:
-    """Quarantined lines written by :func:`write_ingested`."""
-    return spark.read.parquet(path).where(F.col("outcome") == "rejected").select("line_no", "line")
+def _written(spark: SparkSession, path: str, ingested: Ingested, outcome: str) -> DataFrame:
+    return spark.read.schema(outcome_rows(ingested).schema).parquet(path).where(F.col("outcome") == outcome)
 
 
 def write_report(rendered: DataFrame, purpose: str, output: str | None = None) -> DataFrame:
@@ -78,6 +87,6 @@ def write_report(rendered: DataFrame, purpose: str, output: str | None = None) -
     spark = rendered.sparkSession
     output = output or fresh_folder(spark, purpose)
     rendered.write.parquet(f"{output}/rows")
-    table = spark.read.parquet(f"{output}/rows")
+    table = spark.read.schema(rendered.schema).parquet(f"{output}/rows")
     table.select("line").write.text(f"{output}/text")
     return table

@@ -212,7 +212,7 @@ def flight_stream_ingest_at(spark: SparkSession, folder: str) -> DataFrame:
     base = storage.fresh_folder(spark, "flight_stream_ingest")
     lines = stream_lines(spark, _table_glob(folder, FLIGHTS))
     _drain(flight_stream_ingest(spark, lines, f"{base}/table", f"{base}/checkpoint"))
-    return storage.read_valid(spark, f"{base}/table", I.FLIGHT_COLUMNS)
+    return storage.read_valid(spark, f"{base}/table", I.ingest_flights(lines))
 
 
 def _keyed_at(
@@ -236,7 +236,7 @@ def incident_counts_stream_at(spark: SparkSession, folder: str) -> DataFrame:
 def calls_hourly_stream_at(spark: SparkSession, folder: str) -> DataFrame:
     lines = stream_lines(spark, _table_glob(folder, CALLS))
     return _keyed_at(
-        spark, "calls_hourly_stream", "hour_start STRING, category STRING, n_calls BIGINT",
+        spark, "calls_hourly_stream", "hour_start TIMESTAMP_NTZ, category STRING, n_calls BIGINT",
         lambda t, c: calls_hourly_stream(spark, lines, t, c)
     ).select("hour_start", "category", "n_calls")
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from linewise.plans import bank, crime, emergency, flights, ingestion, jobs, learning, movies
-from linewise.plans import quality, upserts
+from linewise.plans import quality, reports, upserts
 from linewise.streaming import jobs as streams
 
 MODULES = (ingestion, bank, crime, emergency, flights, movies, quality, jobs, upserts, learning,
-           streams)
+           reports, streams)
 
 
 def query(name: str):

@@ -208,9 +208,9 @@ def test_written_outcomes_round_trip(spark, sf0001, tmp_path):
     ing = I.ingest_movies(L.read_line_table(spark, sf0001, L.MOVIES))
     path = str(tmp_path / "movies")
     storage.write_ingested(ing, path)
-    valid = storage.read_valid(spark, path, ing.columns)
+    valid = storage.read_valid(spark, path, ing)
     assert valid.exceptAll(ing.valid).count() == 0 and ing.valid.exceptAll(valid).count() == 0
-    rejected = storage.read_rejected(spark, path)
+    rejected = storage.read_rejected(spark, path, ing)
     assert rejected.exceptAll(ing.rejected).count() == 0 and ing.rejected.exceptAll(rejected).count() == 0
 
 
@@ -240,13 +240,39 @@ def test_row_cap_counts_kept_lines_that_are_rejected(spark):
 
 
 def test_text_lines_are_numbered_in_file_order(spark, tmp_path):
-    sizes = {"a.txt": 30, "b.txt": 4000, "c.txt": 1, "d.txt": 700}
-    for name, size in sizes.items():
-        (tmp_path / name).write_text("".join(f"{name} {i}\n" for i in range(size)))
+    sizes = {"a b.txt": 30, "a+.txt": 4000, "b.txt": 1, "c%20.txt": 0, "d.txt": 700, "é.txt": 3}
+    ends = ["\n", "\r\n", "\r"]
+    want = []
+    for k, (name, size) in enumerate(sizes.items()):
+        lines = ["" if i % 9 == 4 else f"{name} {i % 50}" for i in range(size)]
+        (tmp_path / name).write_bytes(b"".join((line + ends[k % 3]).encode() for line in lines))
+        want += lines
+
+    def read():
+        return [tuple(r) for r in L.read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()]
+
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
-        got = [r.line for r in L.read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()]
+        for size in ("128m", "10000", "777"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert read() == list(enumerate(want, 1))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert got == [f"{name} {i}" for name, size in sizes.items() for i in range(size)]
+
+
+def test_later_files_change_no_earlier_number(spark, tmp_path):
+    # Files above 16 MB, so that Spark divides them by itself and differently once there are more.
+    text = "".join(f"{i:07d}{'x' * 93}\n" for i in range(200_000))
+    (tmp_path / "a.txt").write_text(text)
+    before = L.read_text_lines(spark, str(tmp_path))
+    assert before.where(F.col("line_no") != F.substring("line", 1, 7).cast("bigint") + 1).count() == 0
+    (tmp_path / "b.txt").write_text(text * 3)
+    after = L.read_text_lines(spark, str(tmp_path))
+    assert after.agg(F.count("*"), F.countDistinct("line_no"), F.max("line_no")).first()[:] == (800_000,) * 3
+    number = (F.col("line_no") - 1) % 200_000
+    assert after.where(number != F.substring("line", 1, 7).cast("bigint")).count() == 0
+
+
+def test_an_empty_folder_gives_an_empty_line_table(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("")
+    assert L.read_text_lines(spark, str(tmp_path)).collect() == []

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from conftest import lines_df
 from pyspark.sql import functions as F
+from queries import query
 
 from linewise.operators import upsert
 from linewise.plans import bank, crime, emergency, flights, inputs, jobs, movies, upserts
+from linewise.sources import ingest as I
 from linewise.sources import lines as L
 from linewise.sources import storage
 
@@ -36,7 +38,8 @@ def test_bank_job_equals_reports(spark, sf0001, scratch):
     assert {k[2]: v for k, v in got.items() if k[0] == "balance"} == balances
     top = bank.max_by_label_account(a, b).first()
     assert got[("top", "ab", top.account_id)] == top.balance
-    rejected = storage.read_rejected(spark, f"{scratch}/{L.LEDGER_A}")
+    rejected = storage.read_rejected(
+        spark, f"{scratch}/{L.LEDGER_A}", I.ingest_ledger_a(L.read_line_table(spark, sf0001, L.LEDGER_A)))
     assert rejected.count() == (
         L.read_line_table(spark, sf0001, L.LEDGER_A).count() - a.count()
         - L.read_line_table(spark, sf0001, L.LEDGER_A).where(F.col("line").contains("Account_id")).count()
@@ -115,18 +118,38 @@ def test_balance_upsert_in_batches(spark, sf0001, scratch):
     assert same(upsert.read_current(spark, table), expected)
 
 
-def test_uncommitted_version_is_ignored_and_replaced(spark, scratch):
+def newest(stacked):
+    return stacked.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_crashed_write_leaves_the_old_version(spark, scratch):
     table = f"{scratch}/t"
     df = spark.createDataFrame([("x", 1)], "k STRING, v BIGINT")
-    upsert.commit(spark, table, df, {"m": 1})
-    # A run that wrote its data but died before its commit record.
-    spark.createDataFrame([("x", 99)], "k STRING, v BIGINT").write.parquet(f"{table}/data/2-dead")
+    upsert.merge_by_key(spark, table, df, ["k"], newest, {"m": 1})
+    # A run that died before its commit record: data without a record.
+    df.withColumn("v", F.lit(99)).write.parquet(f"{table}/data/2-orphan/bucket=0")
     assert upsert.read_current(spark, table).first().v == 1
-    upsert.commit(spark, table, spark.createDataFrame([("x", 2)], "k STRING, v BIGINT"), {"m": 2})
+    upsert.merge_by_key(spark, table, df.withColumn("v", F.lit(2).cast("bigint")), ["k"], newest, {"m": 2})
     assert upsert.read_current(spark, table).first().v == 2
     assert upsert.latest_commit(spark, table) == (2, {"m": 2})
 
 
+def test_small_batches_leave_other_buckets_alone(spark, scratch):
+    table = f"{scratch}/t"
+    rows = spark.range(1000).selectExpr("CAST(id AS STRING) AS k", "id AS v")
+    upsert.merge_by_key(spark, table, rows, ["k"], newest, {}, buckets=16)
+    before = {f.rsplit("/", 1)[0] for f in upsert.read_current(spark, table).inputFiles()}
+    batch = spark.createDataFrame([("7", 5000), ("new", 1)], "k STRING, v BIGINT")
+    upsert.merge_by_key(spark, table, batch, ["k"], newest, {})
+    current = upsert.read_current(spark, table)
+    after = {f.rsplit("/", 1)[0] for f in current.inputFiles()}
+    assert len(before) == len(after) == 16 and 1 <= len(after - before) <= 2
+    want = {str(i): i for i in range(1000)} | {"7": 5000, "new": 1}
+    assert dict(map(tuple, current.collect())) == want and current.count() == 1001
+    upsert.merge_by_key(spark, table, batch.limit(0), ["k"], newest, {"m": 3})
+    assert upsert.read_current(spark, table).count() == 1001
+
+
 def test_catalog_upsert_later_listing_wins(spark, scratch):
     # Made-up catalogue lines for the test, arriving in two runs.
     first = ["movieId,title,genres", "1,Alpha (1990),Drama", "2,Beta (1991),War"]
@@ -155,3 +178,28 @@ def test_job_refuses_to_write_over_existing_output(spark, sf0001, scratch):
     jobs.flight_delay_job(spark, path, f"{scratch}/out")
     with pytest.raises(Exception):
         jobs.flight_delay_job(spark, path, f"{scratch}/out")
+
+
+EMPTY_INPUT_QUERIES = [
+    "ingest_ledger_a", "ingest_ledger_b", "ingest_incidents", "ingest_calls", "ingest_zipcodes", "ingest_flights",
+    "ingest_movies", "ingest_ratings", "bank_ledger_job", "crime_report_job", "emergency_calls_job", "flight_delay_job",
+    "movie_stats_job", "bank_report_text", "crime_report_text", "emergency_report_text", "flight_report_text",
+    "movie_report_text", "flight_stream_ingest", "incident_counts_stream", "calls_hourly_stream",
+    "rating_stream_movie_stats", "ledger_balance_stream", "account_balance_upsert", "movie_catalog_upsert",
+]
+
+
+@pytest.fixture(scope="module")
+def no_lines(spark, tmp_path_factory):
+    """A dataset folder whose line tables are all empty."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in L.ALL_TABLES:
+        spark.createDataFrame([], L.LINE_SCHEMA).write.parquet(L.line_table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", EMPTY_INPUT_QUERIES)
+def test_empty_tables_keep_their_types(spark, sf0001, no_lines, name):
+    empty = query(name)(spark, no_lines)
+    assert empty.dtypes == query(name)(spark, sf0001).dtypes
+    assert all(row.asDict().get("n", 0) in (0, None) for row in empty.collect())

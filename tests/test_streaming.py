@@ -35,10 +35,11 @@ def test_flight_ingest_survives_restart(spark, sf0001, scratch):
     run()
     land(spark, sf0001, L.FLIGHTS, landing, 350, 10**9)
     run()
-    got = storage.read_valid(spark, f"{scratch}/t", I.FLIGHT_COLUMNS)
+    flights = I.ingest_flights(L.read_line_table(spark, sf0001, L.FLIGHTS))
+    got = storage.read_valid(spark, f"{scratch}/t", flights)
     assert same(got, inputs.flights(spark, sf0001))
-    rejected = storage.read_rejected(spark, f"{scratch}/t")
-    assert same(rejected, I.ingest_flights(L.read_line_table(spark, sf0001, L.FLIGHTS)).rejected)
+    rejected = storage.read_rejected(spark, f"{scratch}/t", flights)
+    assert same(rejected, flights.rejected)
 
 
 def test_keyed_streams_equal_batch(spark, sf0001, scratch):
