@@ -139,6 +139,17 @@ def split_genres(text: ColumnOrName) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\|"))
 
 
+def local_timestamp(local_time: ColumnOrName) -> Column:
+    """The TIMESTAMP_NTZ that ``yyyy-MM-dd HH:mm:ss`` text names.
+
+    NULL when the text is not a real time in exactly that form. No time zone is involved.
+    """
+    c = as_col(local_time)
+    ok = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    parts = F.split(F.regexp_replace(c, "[-: ]", "|"), r"\|")
+    return F.when(ok, F.try_make_timestamp_ntz(*(parts[i].cast("int") for i in range(6))))
+
+
 def hour_start(local_time: ColumnOrName) -> Column:
     """Start of the clock hour of a ``yyyy-MM-dd HH:mm:ss`` local time, as TIMESTAMP_NTZ.
 

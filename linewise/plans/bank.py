@@ -69,20 +69,25 @@ def ledger_summary(a: DataFrame, b: DataFrame) -> DataFrame:
 def ledger_pair_join(a: DataFrame, b: DataFrame, pairs_per_part: int = 10_000_000) -> DataFrame:
     """Every same-account pair of an a-row and a b-row, with the two amounts summed.
 
-    An account with m rows in a and n in b gives m x n rows. Its a-rows are dealt
-    over one part per ``pairs_per_part`` pairs and its b-rows repeated for each part,
-    so a hot account is the work of many tasks.
+    An account with m rows in a and n in b gives m x n rows. Its pairs form a grid of parts
+    with about ``pairs_per_part`` each: both sides' rows are dealt over the grid's rows and
+    columns and repeated along the other way, so a hot account is the work of many tasks,
+    however its rows lie in the two ledgers.
     """
     sizes = _per_account(a, "a").join(_per_account(b, "b"), "account_id")
-    parts = F.least(F.col("n_a"), F.floor(F.col("n_a") * F.col("n_b") / pairs_per_part) + 1).cast("int")
-    hot = sizes.select("account_id", parts.alias("parts")).where("parts > 1")
-    dealt = F.coalesce(F.pmod(F.xxhash64("line_no"), "parts"), F.lit(0)).cast("int")
-    left = a.join(hot, "account_id", "left").select("account_id", F.col("amount").alias("a_amount"), dealt.alias("part"))
-    every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    right = b.join(hot, "account_id", "left").select("account_id", F.col("amount").alias("b_amount"), every.alias("part"))
-    return left.join(right, ["account_id", "part"]).select(
-        "account_id", (F.col("a_amount") + F.col("b_amount")).alias("pair_amount")
-    )
+    cells = F.ceil(F.col("n_a") * F.col("n_b") / pairs_per_part)
+    rows = F.least("n_a", F.ceil(F.sqrt(cells * F.col("n_a") / F.col("n_b")))).cast("int")
+    grid = sizes.where(cells > 1).select("account_id", rows.alias("rows"), F.least("n_b", F.ceil(cells / rows)).cast("int").alias("columns"))
+
+    def side(ledger: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        dealt = F.coalesce(F.pmod(F.xxhash64("line_no"), own), F.lit(0)).cast("int")
+        along = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        return ledger.join(grid, "account_id", "left").select(
+            "account_id", F.col("amount").alias(name), dealt.alias(f"in_{own}"), along.alias(f"in_{other}"))
+
+    pairs = side(a, "a_amount", "rows", "columns").join(
+        side(b, "b_amount", "columns", "rows"), ["account_id", "in_rows", "in_columns"])
+    return pairs.select("account_id", (F.col("a_amount") + F.col("b_amount")).alias("pair_amount"))
 
 
 def _per_account(df: DataFrame, side: str) -> DataFrame:

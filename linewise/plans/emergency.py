@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.functions.text import hour_start
+from linewise.functions.text import hour_start, local_timestamp
+from linewise.operators.nearest import nearest_places
 from linewise.plans import inputs
 
 
@@ -89,6 +90,38 @@ def duplicate_zip_codes(zipcodes: DataFrame) -> DataFrame:
     )
 
 
+def calls_located_by_position(calls: DataFrame, zipcodes: DataFrame) -> DataFrame:
+    """Calls whose zip is not listed, with the zip row nearest to where they came from.
+
+    Equal distances go to the smaller zip, then to the earlier zip row. A call without a
+    position on the sphere, or without any zip row that has one, keeps its row with nulls.
+    """
+    lost = calls.join(zipcodes.select("zip"), "zip", "left_anti").withColumn("id", F.col("line_no"))
+    places = zipcodes.select("zip", "line_no", "state", "city", "latitude", "longitude")
+    near = nearest_places(lost, places, ["zip", "line_no"]).withColumnRenamed("id", "line_no")
+    return lost.join(near, "line_no", "left").select(
+        "line_no", "zip", "category", F.col("place.zip").alias("near_zip"), "place.state", "place.city", "distance_km")
+
+
+def township_daily_calls(calls: DataFrame) -> DataFrame:
+    """Calls per township and calendar day, beside the mean of the seven days before.
+
+    The calendar runs from the first to the last day with a call anywhere, and days without
+    a call count 0. The mean is null on the calendar's first seven days. Calls without a
+    real time are left out.
+    """
+    day = F.to_date(local_timestamp("called_at")).alias("day")
+    counts = calls.select("township", day).where("day IS NOT NULL").groupBy("township", "day").agg(
+        F.count(F.lit(1)).alias("n"))
+    span = counts.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    calendar = F.explode(F.sequence(span["first"], span["last"])).alias("day")
+    filled = counts.select("township").distinct().select("township", calendar).join(counts, ["township", "day"], "left")
+    before = Window.partitionBy("township").orderBy("day").rowsBetween(-7, -1)
+    n_calls = F.coalesce("n", F.lit(0))
+    return filled.select("township", "day", n_calls.cast("bigint").alias("n_calls"), F.when(
+        F.count(F.lit(1)).over(before) == 7, F.avg(n_calls).over(before)).alias("prev_mean"))
+
+
 # Entry points over a dataset folder of line tables.
 
 
@@ -137,3 +170,11 @@ def calls_by_hour_of_day(calls: DataFrame) -> DataFrame:
 
 def calls_by_hour_of_day_at(spark: SparkSession, folder: str) -> DataFrame:
     return calls_by_hour_of_day(inputs.calls(spark, folder))
+
+
+def calls_located_by_position_at(spark: SparkSession, folder: str) -> DataFrame:
+    return calls_located_by_position(inputs.calls(spark, folder), inputs.zipcodes(spark, folder))
+
+
+def township_daily_calls_at(spark: SparkSession, folder: str) -> DataFrame:
+    return township_daily_calls(inputs.calls(spark, folder))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linewise.operators.ranking import top_rows
 from linewise.plans import inputs
+from linewise.sources.storage import staged
 
 CATALOG_COLUMNS = ("movie_id", "line_no", "title", "genres", "year")
 
@@ -135,6 +136,42 @@ def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.02) -> D
     )
 
 
+def shared_audiences(ratings: DataFrame, slice_size: int = 256) -> DataFrame:
+    """``movie_a, movie_b, n`` for movies with common raters, ``movie_a <= movie_b``.
+
+    A movie paired with itself counts its own raters. A user's list holds each movie once,
+    so the catalogue bounds it. It is cut into slices, each paired with the rest of the list
+    in a task of its own, so that a user who rated everything is the work of many tasks.
+    """
+    seen = ratings.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("all"))
+    slices = seen.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("all"), F.lit(slice_size))))
+    dealt = slices.select("user_id", "at", F.slice("all", F.col("at"), F.size("all")).alias("rest")).repartition("user_id", "at")
+    firsts = dealt.select("rest", F.posexplode(F.slice("rest", 1, slice_size)).alias("place", "movie_a"))
+    pairs = firsts.select("movie_a", F.explode(F.slice("rest", F.col("place") + 1, F.size("rest"))).alias("movie_b"))
+    return pairs.groupBy("movie_a", "movie_b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def similar_movies(ratings: DataFrame, catalog: DataFrame, most: int = 10) -> DataFrame:
+    """For each movie, the others whose audience overlaps most with its own.
+
+    ``similarity`` is the share of the users of either movie who rated both; ties go to the
+    smaller movie id. Ratings' values and repeated ratings play no part.
+    """
+    counts = staged(shared_audiences(ratings), "shared_audiences")
+    sizes = counts.where("movie_a = movie_b").select("movie_a", F.col("n").alias("size"))
+    pairs = counts.where("movie_a < movie_b").join(sizes.toDF("movie_a", "size_a"), "movie_a").join(
+        sizes.toDF("movie_b", "size_b"), "movie_b")
+    either = pairs.select(F.explode(F.array(F.struct(F.col("movie_a").alias("movie_id"), F.col("movie_b").alias("other")),
+                                            F.struct(F.col("movie_b").alias("movie_id"), F.col("movie_a").alias("other")))).alias("pair"),
+                          F.col("n").alias("n_both"), (F.col("n") / (F.col("size_a") + F.col("size_b") - F.col("n"))).alias("similarity"))
+    order = Window.partitionBy("pair.movie_id").orderBy(F.desc("similarity"), "pair.other")
+    ranked = either.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    titles = catalog.select(F.col("movie_id").alias("similar_movie_id"), F.col("title").alias("similar_title"))
+    return ranked.select("pair.movie_id", "rank", F.col("pair.other").alias("similar_movie_id"), "n_both", "similarity").join(
+        titles, "similar_movie_id", "left").select(
+        "movie_id", "rank", "similar_movie_id", "similar_title", "n_both", "similarity")
+
+
 # Entry points over a dataset folder of line tables.
 
 
@@ -190,3 +227,7 @@ def rating_value_histogram_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_raters_per_movie_at(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_raters_per_movie(inputs.ratings(spark, folder))
+
+
+def similar_movies_at(spark: SparkSession, folder: str) -> DataFrame:
+    return similar_movies(inputs.ratings(spark, folder), current_catalog(inputs.movies(spark, folder)))

@@ -41,10 +41,11 @@ def line_accounting(source: str, ingested: I.Ingested) -> DataFrame:
 def duplicate_lines(source: str, lines: DataFrame) -> DataFrame:
     """One row: lines, distinct texts, repeats and the largest copy count.
 
-    Lines are counted per exact text with a map-side combine first, so a
-    text repeated a billion times costs one counter per partition.
+    Lines are counted per SHA-256 digest, which stands for the exact text, so no text is
+    shuffled. Counts are combined in each task first, so a text repeated a billion times
+    costs one counter per task.
     """
-    per_text = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    per_text = lines.groupBy(F.unhex(F.sha2("line", 256)).alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return per_text.agg(
         F.lit(source).alias("source"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_lines"),

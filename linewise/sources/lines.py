@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linewise.sources.storage import fresh_folder
+from linewise.sources.storage import staged
 
 LINE_SCHEMA = "line_no BIGINT, line STRING"
 
@@ -46,10 +46,10 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     on files with later names.
     """
     block = ["file", "start"]
-    staged = _stage(spark.read.text(path).select(
+    text = staged(spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "text_lines")
-    blocks = staged.groupBy(*block).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    blocks = text.groupBy(*block).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
     # Paths are stored as URIs; files are ordered by their names as written.
     name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -59,13 +59,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         files, "file").select(*block, (F.coalesce("in_files", F.lit(0)) + F.coalesce("in_blocks", F.lit(0))
                                        - F.col("first") + 1).alias("shift"))
     # One row per block of text; once written, its size tells Spark whether to broadcast it.
-    return staged.join(_stage(offsets, "text_blocks"), block).select((F.col("place") + F.col("shift")).alias("line_no"), "line")
-
-
-def _stage(df: DataFrame, purpose: str) -> DataFrame:
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return text.join(staged(offsets, "text_blocks"), block).select((F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def lines_to_text(lines: DataFrame, path: str) -> None:

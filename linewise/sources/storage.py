@@ -33,6 +33,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/linewise/{purpose}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back, which cuts its lineage."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_ingested(ingested: Ingested, path: str) -> None:
     """Write typed rows, quarantined and dropped lines in one scan of the input.
 
