@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
 CACHED_WORDS = 1_000_000
-#: Letters that lower-casing keeps in place, then signs that form a token group of their own.
-PLAIN_WORD = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: Words of a-z, A-Z and small Western European letters, then signs that form a token group of their own.
+PLAIN_WORDS = re.compile(rb"^(([A-Za-z]*(?:(?:\xc2[\xaa\xb5\xba]|\xc3[\x9f-\xb6\xb8-\xbf])[A-Za-z]*)*)"
+                         rb"([!-&(-/:-@\[-`{-~]*))$", re.MULTILINE).findall
 
 Piece = tuple[int, int, int]  # document in its group, first token, tokens
 
@@ -49,24 +50,25 @@ class WordTokenizer:
         for token, i in self.encoder.get_vocab().items():
             self.closes[i] = bool(suffix) and token.endswith(suffix)
 
-    def _learn_plain(self, words: list[bytes], groups: list[tuple[str, str]]) -> None:
-        """Encode plain words, 200 to a text; a token that closes a group shows where it ends."""
-        texts = [f"{letters} {signs}".lower() for letters, signs in groups]
-        joined = [" ".join(texts[at:at + 200]) for at in range(0, len(texts), 200)]
+    def _learn_parts(self, parts: list[bytes]) -> None:
+        """Encode runs of letters or of signs, 200 to a text; the token that closes each shows where it ends."""
+        joined = [b" ".join(parts[at:at + 200]).decode() for at in range(0, len(parts), 200)]
         coded = self.plain.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.array(text.ids, "<u4") for text in coded])
-        last = np.cumsum([1 + bool(signs) for _, signs in groups]) - 1
-        stops = (4 * (np.flatnonzero(self.closes[ids])[last] + 1)).tolist()
+        stops = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
         data = ids.tobytes()
-        for word, start, stop in zip(words, [0, *stops[:-1]], stops, strict=True):
-            self.known[word] = data[start:stop]
+        for part, start, stop in zip(parts, [0, *stops[:-1]], stops, strict=True):
+            self.known[part] = data[start:stop]
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [PLAIN_WORD(word.decode()) if self.plain else None for word in words]
-        plain = [(word, match.groups()) for word, match in zip(words, found, strict=True) if match]
-        if plain:
-            self._learn_plain(*map(list, zip(*plain, strict=True)))
-        other = [word for word, match in zip(words, found, strict=True) if not match]
+        self.known[b""] = b""
+        found = PLAIN_WORDS(b"\n".join(words)) if self.plain and words else []
+        plain = {word: (letters.lower(), signs) for word, letters, signs in found}
+        if new := set(chain.from_iterable(plain.values())).difference(self.known):
+            self._learn_parts(sorted(new))
+        for word, (letters, signs) in plain.items():
+            self.known[word] = self.known[letters] + self.known[signs]
+        other = [word for word in words if word not in plain]
         coded = self.encoder.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
         for word, code in zip(other, coded, strict=True):
             self.known[word] = np.array(code.ids, "<u4").tobytes()
