@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linewise.functions.numbers import as_decimal, as_integer
+from linewise.operators.inner_product import best_unseen_items
 from linewise.plans import inputs
 from linewise.sources.ingest import VALID, ingest_flights
 from linewise.sources.lines import FLIGHTS, read_line_table
@@ -172,41 +173,19 @@ def rating_model_quality(ratings: DataFrame, test_fraction: float = 0.2) -> Data
     )
 
 
-def rating_prediction_model(
-    ratings: DataFrame, movies: DataFrame, n: int = 10, headroom: int = 100
-) -> DataFrame:
+def rating_prediction_model(ratings: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` recommended movies per user, from factors learned on all ratings.
 
-    Columns ``user_id, rank, movie_id, title, predicted_rating``; movies the
-    user already rated are not recommended. Candidates are exact without a
-    large list for everyone: each user first gets ``n + headroom``
-    candidates, which holds the true top ``n`` unrated movies of every user
-    who rated at most ``headroom`` movies; the few heavier raters are scored
-    again with ``n`` plus the most movies any of them rated.
+    Columns ``user_id, rank, movie_id, title, predicted_rating``; movies the user already
+    rated are not recommended. An index over the movies' factors finds them, so that no
+    user is scored against every movie; nearly all are the true best.
     """
     model = fit_rating_model(ratings)
-    seen = ratings.select("user_id", "movie_id").distinct()
-    per_user = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    heavy = per_user.where(F.col("n_seen") > headroom)
-    most_seen = heavy.agg(F.max("n_seen")).first()[0]
-    light_recs = model.recommendForAllUsers(n + headroom).join(
-        per_user.where(F.col("n_seen") <= headroom), "user_id", "left_semi"
-    )
-    recs = light_recs
-    if most_seen is not None:
-        heavy_recs = model.recommendForUserSubset(heavy.select("user_id"), n + int(most_seen))
-        recs = light_recs.unionByName(heavy_recs)
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "rec")).select(
-        "user_id", "pos", F.col("rec.movie_id").alias("movie_id"),
-        F.col("rec.rating").alias("predicted_rating"),
-    )
-    unseen = flat.join(seen, ["user_id", "movie_id"], "left_anti")
-    ranked = unseen.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos")).cast("int")
-    ).where(F.col("rank") <= n)
+    seen = ratings.select("user_id", F.col("movie_id").alias("item_id"))
+    found = best_unseen_items(model.userFactors, model.itemFactors, seen, n)
     catalog = current_catalog(movies).select("movie_id", "title")
-    return ranked.join(catalog, "movie_id", "left").select(
-        "user_id", "rank", "movie_id", "title", F.col("predicted_rating").cast("double")
+    return found.withColumnRenamed("item_id", "movie_id").join(catalog, "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "title", F.col("score").cast("double").alias("predicted_rating")
     )
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linewise.operators.graph import pagerank
+from linewise.operators.inner_product import best_unseen_items
 from linewise.plans import flights, inputs, learning
 
 
@@ -74,16 +76,34 @@ def test_recommendations_are_unseen_and_ranked(spark, sf001):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("m"))
     assert per_user.where("n != m or n > 5").count() == 0
     quality = learning.rating_model_quality(rt).first()
-    assert quality.n_test > 0 and math.isfinite(quality.rmse) and quality.rmse < 2.5
-
-
-def test_recommendations_exact_for_heavy_raters(spark, sf001):
-    rt, mv = inputs.ratings(spark, sf001), inputs.movies(spark, sf001)
-    small = learning.rating_prediction_model(rt, mv, n=5, headroom=3)
-    large = learning.rating_prediction_model(rt, mv, n=5, headroom=10_000)
-    cols = ["user_id", "rank", "movie_id"]
-    assert small.select(cols).exceptAll(large.select(cols)).count() == 0
-    assert large.select(cols).exceptAll(small.select(cols)).count() == 0
+    assert quality.n_test > 0 and math.isfinite(quality.rmse) and quality.rmse < 1.1 * quality.baseline_rmse
+
+
+@pytest.fixture(scope="module")
+def factors(spark):
+    """Made-up factors of 60 users and 3,000 items, and what each user has seen."""
+    rng = np.random.default_rng(2)
+    tastes = rng.gamma(1.0, 1.0, (25, 8))
+    users = (tastes[rng.integers(0, 25, 60)] * rng.uniform(0.5, 1.5, (60, 8))).astype(np.float32)
+    items = (tastes[rng.integers(0, 25, 3000)] * rng.uniform(0.2, 1.8, (3000, 8))).astype(np.float32)
+    seen = {u: set(rng.choice(3000, 2995 if u == 0 else 5 * u, replace=False).tolist()) for u in range(60)}
+    tables = [spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id INT, features ARRAY<FLOAT>")
+              for m in (users, items)]
+    pairs = spark.createDataFrame([(u, i) for u, s in seen.items() for i in s], "user_id INT, item_id INT")
+    scores = users @ items.T
+    best = {u: sorted(set(range(3000)) - seen[u], key=lambda i: (-scores[u, i], i))[:10] for u in seen}
+    return *tables, pairs, best
+
+
+@pytest.mark.parametrize("margin, recall", [(20, 0.9), (10_000, 1.0)])
+def test_index_finds_the_best_unseen_items(factors, margin, recall):
+    users, items, seen, best = factors
+    got = {}
+    for row in best_unseen_items(users, items, seen, 10, margin=margin).orderBy("rank").collect():
+        got.setdefault(row.user_id, []).append(row.item_id)
+    assert {u: len(found) for u, found in got.items()} == {u: len(want) for u, want in best.items()}
+    hits = [len(set(got[u]) & set(want)) / len(want) for u, want in best.items()]
+    assert sum(hits) / len(hits) >= recall
 
 
 def test_rating_model_finds_planted_tastes(spark):
