@@ -195,6 +195,27 @@ def ledger_monthly_balance(dated: DataFrame) -> DataFrame:
     return monthly.withColumn("balance", F.sum("net_amount").over(so_far))
 
 
+def overdraft_periods(dated: DataFrame) -> DataFrame:
+    """Every unbroken run of days on which an account's balance over both ledgers is below 0.
+
+    ``dated`` comes from :func:`dated_ledger`. ``end_day`` is null while the account stays
+    overdrawn. Amounts are added up per day first, so the order within a day plays no part
+    and the running sum holds an account's days, not its transactions.
+    """
+    days = dated.where("txn_date IS NOT NULL").groupBy("account_id", F.col("txn_date").alias("day")).agg(
+        F.sum("amount").alias("net"))
+    account = Window.partitionBy("account_id").orderBy("day")
+    so_far = account.rowsBetween(Window.unboundedPreceding, 0)
+    held = days.select("account_id", "day", F.lead("day").over(account).alias("next_day"), F.sum("net").over(so_far).alias("balance"))
+    below = F.col("balance") < 0
+    run = F.count_if(~below).over(so_far)  # a day at 0 or above ends a run
+    return held.withColumn("run", run).where(below).groupBy("account_id", "run").agg(
+        F.min("day").alias("start_day"),
+        F.when(F.count("next_day") == F.count("day"), F.date_sub(F.max("next_day"), 1)).alias("end_day"),
+        F.min("balance").cast("bigint").alias("lowest_balance"),
+    ).drop("run")
+
+
 def accounts_in_one_ledger(a: DataFrame, b: DataFrame) -> DataFrame:
     """Accounts with valid rows in exactly one ledger, with that ledger's count and total."""
     stacked = a.select(F.lit("a").alias("ledger"), "account_id", "amount").unionByName(
@@ -282,3 +303,8 @@ def accounts_in_one_ledger_at(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_accounts_per_year_at(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_accounts_per_year(*inputs.ledgers(spark, folder))
+
+
+def overdraft_periods_at(spark: SparkSession, folder: str) -> DataFrame:
+    return overdraft_periods(dated_ledger(L.read_line_table(spark, folder, L.LEDGER_A),
+                                          L.read_line_table(spark, folder, L.LEDGER_B)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linewise.functions.format import fixed_decimals
 from linewise.functions.numbers import as_integer, truncating_divide
+from linewise.functions.text import calendar_date, field, normalize_midnight
 from linewise.operators.ranking import first_n_cutoff
 from linewise.plans import inputs
 from linewise.sources import ingest as I
@@ -225,6 +226,76 @@ def approx_delay_quantiles_by_airline(flights: DataFrame, accuracy: int = 10_000
     )
 
 
+def flight_cancellations(lines: DataFrame) -> DataFrame:
+    """Flights, cancellations and diversions per airline and month, from raw flight lines.
+
+    Cancelled flights have gaps, which typed flights leave out, so this report splits the
+    lines itself. Lines without a real month, or whose two marks are not 0 or 1, do not count.
+    """
+    f = F.split("line", ",", -1)
+    fields = lines.where(~F.col("line").contains("YEAR")).select(F.inline(F.array(F.struct(
+        F.size(f).alias("n"), field(f, 4).alias("airline"), field(f, 0).alias("year"), field(f, 1).alias("month"),
+        field(f, 23).alias("diverted"), field(f, 24).alias("cancelled")))))
+
+    def number(name: str) -> Column:
+        return F.when(F.col(name).rlike(r"\A[0-9]+\z"), F.col(name).try_cast("int"))
+
+    counted = fields.where((F.col("n") >= 25) & number("year").between(1, 9999) & number("month").between(1, 12)
+                           & F.col("diverted").isin("0", "1") & F.col("cancelled").isin("0", "1"))
+    first_day = F.make_date(number("year"), number("month"), F.lit(1)).alias("month")
+    return counted.groupBy("airline", first_day).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(F.col("cancelled") == "1").alias("n_cancelled"),
+        F.count_if(F.col("diverted") == "1").alias("n_diverted"),
+        F.avg(((F.col("cancelled") == "0") & (F.col("diverted") == "0")).cast("int")).alias("completed_share"),
+    )
+
+
+def scheduled_flights(lines: DataFrame) -> DataFrame:
+    """Valid flights with real days and clock times: their scheduled and actual minutes since 1970.
+
+    Flights alike in all of these are one row with their number ``n``. A flight that is due
+    at an earlier clock time than it leaves arrives the next day.
+    """
+    ingested = I.ingest_flights(lines)
+    f = F.split("line", ",")
+    valid = ingested.outcomes.where(F.col("outcome") == I.VALID).select(
+        "origin", "dest", "dep_delay", "arr_delay", F.inline(F.array(F.struct(
+            F.when(field(f, 0).rlike(r"\A[0-9]{4}\z"), calendar_date("flight_date")).alias("day"),
+            normalize_midnight(field(f, 9)).alias("leaves"), normalize_midnight(field(f, 20)).alias("lands")))))
+    clock = r"\A([01][0-9]|2[0-3])[0-5][0-9]\z"
+    real = valid.where(F.col("day").isNotNull() & F.col("leaves").rlike(clock) & F.col("lands").rlike(clock))
+
+    def minutes(name: str) -> Column:
+        return F.unix_date("day") * 1440 + F.substring(name, 1, 2).cast("int") * 60 + F.substring(name, 3, 2).cast("int")
+
+    lands = minutes("lands") + F.when(F.col("lands") < F.col("leaves"), 1440).otherwise(0)
+    return real.groupBy("origin", "dest", minutes("leaves").alias("leaves"), lands.alias("lands"), "dep_delay", "arr_delay").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Planned changes of flights per airport, and how many of them delays break.
+
+    ``flights`` comes from :func:`scheduled_flights`. A change takes ``shortest`` to
+    ``longest`` minutes by schedule and does not lead back to where the first flight started.
+    Departures are joined by spans of ``longest`` minutes, so each flight meets those of its
+    next hours only.
+    """
+    span = F.floor((F.col("lands") + shortest) / longest), F.floor((F.col("lands") + longest) / longest)
+    first = flights.select(F.col("dest").alias("airport"), F.col("origin").alias("start"), "lands", F.col("n").alias("n_first"),
+                           (F.col("lands") + F.col("arr_delay")).alias("landed"), F.explode(F.sequence(*span)).alias("span"))
+    second = flights.select(F.col("origin").alias("airport"), F.col("dest").alias("end"), "leaves", F.col("n").alias("n_second"),
+                            (F.col("leaves") + F.col("dep_delay")).alias("left"), F.floor(F.col("leaves") / longest).alias("span"))
+    wait = F.col("leaves") - F.col("lands")
+    pairs = first.join(second, ["airport", "span"]).where(wait.between(shortest, longest) & (F.col("end") != F.col("start")))
+    n = F.col("n_first") * F.col("n_second")
+    return pairs.groupBy("airport").agg(
+        F.sum(n).cast("bigint").alias("n_connections"),
+        F.sum(F.when(F.col("landed") > F.col("left"), n).otherwise(0)).cast("bigint").alias("n_missed"),
+    ).withColumn("missed_share", F.col("n_missed") / F.col("n_connections"))
+
+
 # Entry points over a dataset folder of line tables.
 
 
@@ -333,3 +404,11 @@ def delays_by_departure_hour(flights: DataFrame) -> DataFrame:
 
 def delays_by_departure_hour_at(spark: SparkSession, folder: str) -> DataFrame:
     return delays_by_departure_hour(inputs.flights(spark, folder))
+
+
+def flight_cancellations_at(spark: SparkSession, folder: str) -> DataFrame:
+    return flight_cancellations(L.read_line_table(spark, folder, L.FLIGHTS))
+
+
+def missed_connections_at(spark: SparkSession, folder: str) -> DataFrame:
+    return missed_connections(scheduled_flights(L.read_line_table(spark, folder, L.FLIGHTS)))

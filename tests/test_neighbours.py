@@ -108,3 +108,32 @@ def test_hot_account_pairs_are_spread_over_tasks(spark, n_a, n_b):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == Counter(x + y for x in range(n_a) for y in range(n_b))
     assert len(per_task) == 4 and max(per_task) < 0.5 * n_a * n_b
+
+
+def test_overdraft_periods_equal_a_day_by_day_balance(spark):
+    rng = random.Random(9)
+    first = datetime.date(2024, 1, 1)
+    rows = [(f"{rng.randint(0, 12)}", first + datetime.timedelta(rng.randint(0, 60)), rng.randint(-50, 50)) for _ in range(150)]
+    rows += [("99", first, -5), ("99", first, 5), ("98", first, -1), ("97", None, -1)]
+    want = []
+    for account in {a for a, day, _ in rows if day}:
+        run = None
+        for k in range(62):
+            day = first + datetime.timedelta(k)
+            balance = sum(x for a, d, x in rows if a == account and d and d <= day)
+            if balance < 0:
+                run = (run[0], min(run[1], balance)) if run else (day, balance)
+            elif run:
+                want.append((account, run[0], day - datetime.timedelta(1), run[1]))
+                run = None
+        if run:
+            want.append((account, run[0], None, run[1]))
+    table = spark.createDataFrame(rows, "account_id STRING, txn_date DATE, amount BIGINT")
+    assert sorted(map(tuple, bank.overdraft_periods(table).collect()), key=str) == sorted(want, key=str)
+
+
+def test_open_overdrafts_are_the_negative_final_balances(spark, sf0001):
+    monthly = bank.ledger_monthly_balance_at(spark, sf0001)
+    last = monthly.groupBy("account_id").agg(F.max_by("balance", "month").alias("balance")).where("balance < 0")
+    open_ = bank.overdraft_periods_at(spark, sf0001).where("end_day IS NULL")
+    assert sorted(r[0] for r in last.select("account_id").collect()) == sorted(r.account_id for r in open_.collect())
