@@ -8,6 +8,7 @@ are counted once, and all orders are read off those few counts.
 
 from __future__ import annotations
 
+import string
 from itertools import count, permutations
 
 import numpy as np
@@ -33,12 +34,12 @@ def _word_ids():
 
 
 def _word_measures(shard: Shard) -> dict[str, np.ndarray]:
-    rows = np.repeat(np.arange(len(shard.starts) - 1), np.diff(shard.starts))
-    order = np.lexsort((shard.values, rows))
-    row, column = rows[order], shard.values[order]
-    nonzero = np.ones(len(order), np.int64)
-    nonzero[1:] = (row[1:] != row[:-1]) | (column[1:] != column[:-1])
-    return {"n_words": row_sums(shard.starts, shard.counts), "n_distinct": row_sums(shard.starts, nonzero)}
+    """Row sums are a document's words; a column has one entry a row, so entries are its distinct words."""
+    return {"n_words": row_sums(shard.starts, shard.counts), "n_distinct": np.diff(shard.starts)}
+
+
+def _held(signs: bytes):
+    return lambda text: len(text) - len(text.translate(None, signs))
 
 
 def failed_filters(documents: DataFrame) -> DataFrame:
@@ -48,17 +49,18 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     characters are A-Z. D: holds one of ``#$%&*|``. E: a smaller id has the same text.
     """
     text = F.coalesce("text", F.lit(""))
-    flags = F.when(F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.char_length(text) * 2, BIT["C"]).otherwise(0) \
-        + F.when(text.rlike("[#$%&*|]"), BIT["D"]).otherwise(0)
-    flagged = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), flags.alias("flags"),
-                               F.unhex(F.sha2(text, 256)).alias("text_key"), "text")
-    matrix = term_matrix(flagged, _split_words)
+    texts = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.char_length(text).alias("n_chars"),
+                             F.unhex(F.sha2(text, 256)).alias("text_key"), "text")
+    notes = {"n_capitals": _held(string.ascii_uppercase.encode()), "n_symbols": _held(b"#$%&*|")}
+    matrix = term_matrix(texts, _split_words, notes)
     measured = stored(by_shard(matrix, term_values(matrix, _word_ids), _word_measures,
                                "n_words BIGINT, n_distinct BIGINT"), "filter_audit")
     # One row holds each text's smallest id, so no text makes a hot group in the join.
     first = measured.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
-    failed = F.col("flags") + F.when(F.col("n_words") < 200, BIT["A"]).otherwise(0) \
+    failed = F.when(F.col("n_words") < 200, BIT["A"]).otherwise(0) \
         + F.when(F.col("n_distinct") * 100 < F.col("n_words") * 50, BIT["B"]).otherwise(0) \
+        + F.when(F.col("n_capitals") * 100 > F.col("n_chars") * 2, BIT["C"]).otherwise(0) \
+        + F.when(F.col("n_symbols") > 0, BIT["D"]).otherwise(0) \
         + F.when(F.col("doc_id").isNotNull() & F.col("is_first").isNull(), BIT["E"]).otherwise(0)
     return measured.join(first, ["doc_id", "text_key"], "left").select("doc_id", "part", failed.alias("failed"))
 

@@ -18,7 +18,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from linewise.llm.store import stored
 
@@ -28,6 +28,7 @@ TERM = "term BINARY, code INT"
 VALUES = "shard BIGINT, code INT, value BIGINT"
 
 Split = Callable[[bytes], list[bytes] | list[str]]
+Notes = dict[str, Callable[[bytes], int]]
 
 
 class Shard(NamedTuple):
@@ -50,7 +51,7 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps), counts
 
 
-def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema: pa.Schema):
+def _split_into_shards(make_split: Callable[[], Split], notes: Notes, shard_bytes: int, schema: pa.Schema):
     def filled(columns: dict[str, pa.Array]) -> pa.RecordBatch:
         rows = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays(
@@ -67,7 +68,7 @@ def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema
         shard, size = TaskContext.get().partitionId() << 32, 0
         codes: dict = defaultdict(count().__next__)
         for batch in batches:
-            rows: dict[str, list] = {"shard": [], "entries": []}
+            rows: dict[str, list] = {name: [] for name in ("shard", "entries", *notes)}
             for text in batch.column("text").cast(pa.binary()):
                 text = text.as_py() or b""
                 if size and size + len(text) > shard_bytes:
@@ -79,6 +80,8 @@ def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema
                 rows["shard"].append(shard)
                 counts = np.fromiter(found.values(), np.uint32, len(found))
                 rows["entries"].append(compress(_pack(row[order], counts[order])))
+                for name, note in notes.items():
+                    rows[name].append(note(text))
                 size += len(text)
             kept = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             yield filled(kept | {name: pa.array(column) for name, column in rows.items()})
@@ -87,16 +90,19 @@ def _split_into_shards(make_split: Callable[[], Split], shard_bytes: int, schema
     return run
 
 
-def term_matrix(documents: DataFrame, make_split: Callable[[], Split], shard_bytes: int = 1 << 26) -> DataFrame:
+def term_matrix(documents: DataFrame, make_split: Callable[[], Split], notes: Notes | None = None,
+                shard_bytes: int = 1 << 26) -> DataFrame:
     """Store the terms of ``documents(text, ...)`` by shard; the columns beside ``text`` stay with their rows.
 
     ``make_split`` is called once a task and returns the function that cuts a text's UTF-8
-    bytes into terms. A null text counts as empty. A shard ends before the text that would
+    bytes into terms. ``notes`` adds BIGINT columns, each a function of those bytes. A null text counts as empty. A shard ends before the text that would
     take it beyond ``shard_bytes``; a longer text is a shard of its own.
     """
-    fields = [*documents.drop("text").schema, *StructType.fromDDL(f"{ROW}, {TERM}")]
+    notes = notes or {}
+    noted = [StructField(name, LongType()) for name in notes]
+    fields = [*documents.drop("text").schema, *noted, *StructType.fromDDL(f"{ROW}, {TERM}")]
     schema = StructType([StructField(field.name, field.dataType) for field in fields])
-    cut = _split_into_shards(make_split, shard_bytes, to_arrow_schema(schema))
+    cut = _split_into_shards(make_split, notes, shard_bytes, to_arrow_schema(schema))
     return stored(documents.mapInArrow(cut, schema), "term_matrix")
 
 
