@@ -62,8 +62,8 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...], share: float, m
 def source_schedule(shares: DataFrame) -> DataFrame:
     """``(slot, source_id, turn)``: which source each slot draws from, and its how-manieth draw.
 
-    ``shares`` holds ``source_id`` and its number of ``blocks``. Rounding can leave a
-    source a slot short; callers put such blocks at the end.
+    ``shares`` holds ``source_id`` and its number of ``blocks``. There are more slots than
+    blocks in all, so every source has at least as many turns as blocks.
     """
     totals = shares.agg(F.sum("blocks"), F.count("*")).first()
     blocks, sources = int(totals[0] or 0), int(totals[1])
@@ -74,10 +74,9 @@ def source_schedule(shares: DataFrame) -> DataFrame:
     slots = spark.range(1 << bits if blocks else 0).select(F.col("id").alias("slot")).withColumn("point", mirrored)
     slots = slots.withColumn("cell", F.shiftright("point", bits - cell_bits))
     upto = F.sum("blocks").over(Window.partitionBy(F.lit(1)).orderBy("source_id"))
-    scale = float(1 << bits) / max(blocks, 1)
-    edges = shares.where("blocks > 0").withColumn("upto", upto).select(
-        "source_id", F.floor((F.col("upto") - F.col("blocks")) * scale).alias("low"),
-        F.floor(F.col("upto") * scale).alias("high"))
+    edges = shares.where("blocks > 0").withColumn("upto", upto.cast("decimal(19,0)")).select(
+        "source_id", F.expr(f"(upto - blocks) * {1 << bits} div {max(blocks, 1)}").alias("low"),
+        F.expr(f"upto * {1 << bits} div {max(blocks, 1)}").alias("high"))
     cells = F.sequence(F.shiftright("low", bits - cell_bits), F.shiftright(F.col("high") - 1, bits - cell_bits))
     drawn = slots.join(edges.select("*", F.explode(cells).alias("cell")), "cell").where("point >= low AND point < high")
     drawn = drawn.select("slot", "source_id", F.shiftright("slot", 16).alias("stretch"), F.lit(1).alias("one"))
@@ -120,20 +119,20 @@ def mix_sources(
 
     shares = targets.select("source_id", F.ceil(F.floor("target") / block_words).alias("blocks"))
     schedule = source_schedule(shares)
-    mix = pieces.join(schedule, ["source_id", "turn"], "left").select(
-        F.coalesce("slot", F.lit((1 << 62) - 1)).alias("slot"), "row", "first_word", "words")
+    mix = pieces.join(schedule, ["source_id", "turn"]).select("slot", "row", "first_word", "words")
     return mix, known.select("row", "doc_id", "size", "source_size", "target")
 
 
 def words_taken_by_row(documents: DataFrame, **settings) -> DataFrame:
-    """Per ``row``: ``doc_id``, ``size``, ``source_size``, ``target`` and the words ``taken`` by the mix."""
+    """Per ``row``: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken`` by the mix and
+    the ``first_slot`` that holds any of them, null if none does."""
     mix, known = mix_sources(documents, **settings)
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return known.join(taken, "row", "left").select(
         "row", "doc_id", "size", "source_size", "target",
-        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "first_slot")
 
 
 def words_taken(documents: DataFrame, **settings) -> DataFrame:
-    """Per document: ``size``, ``source_size``, ``target`` and the words ``taken`` by the mix."""
+    """Per document: ``size``, ``source_size``, ``target``, the words ``taken`` by the mix and the ``first_slot``."""
     return words_taken_by_row(documents, **settings).drop("row")

@@ -1,10 +1,11 @@
 """Near-duplicate embeddings with navigable small-world graphs.
 
-Vectors of one label are dealt into shards of bounded size. Each shard builds a
-hierarchical small-world graph, and every vector of the label queries every shard. The
-beam is widened until an audit against exhaustive search passes. A query whose beam holds
-nothing but links may have more, so it scans its shard. Found links are verified by cosine
-in double precision and joined into components. Equal vectors are searched once.
+Vectors of one label are dealt into shards of bounded size, and each shard builds a
+hierarchical small-world graph. Of every two shards one is searched with the vectors of the
+other, and each shard with its own, so a link counts for both of its ends or for neither.
+The beam is widened until an audit against exhaustive search passes. A query whose beam
+holds nothing but links may have more, so it scans its shard. Found links are verified by
+cosine in double precision and joined into components. Equal vectors are searched once.
 """
 
 from __future__ import annotations
@@ -124,15 +125,29 @@ class SmallWorld:
         return ids, sims
 
 
+def turned(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned in a random direction until its cosine to itself is ``cosine``."""
+    aside = np.random.default_rng(0).normal(size=vectors.shape)
+    aside -= np.einsum("ij,ij->i", aside, vectors)[:, None] * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * vectors + np.sqrt(1 - cosine * cosine) * aside
+
+
 class Shard:
-    """A searchable shard whose beam has passed the recall audit."""
+    """A searchable shard whose beam has passed the recall audit.
+
+    The audit asks for members turned just within the limit. Each such query has a link to
+    find that is as far away as a link can be, however few links the members have.
+    """
 
     def __init__(self, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray, least: float,
                  recall: float = 0.99, audited: int = 512):
         self.nodes, self.copies, self.vectors, self.least = nodes, copies, vectors, least
+        self.n_links = np.zeros(len(nodes), np.int64)
         self.graph = SmallWorld(vectors)
         self.beam = 32
-        sample = vectors[np.argsort(mix(np.arange(len(vectors), dtype=np.uint64)))[:audited]]
+        drawn = vectors[np.argsort(mix(np.arange(len(vectors), dtype=np.uint64)))[:audited]]
+        sample = turned(drawn, min(1.0, least + 1e-9))
         true = int(((sample @ vectors.T) >= least).sum())
         while self.beam < len(vectors) and len(self.links(sample)[0]) < recall * true:
             self.beam *= 2
@@ -148,27 +163,51 @@ class Shard:
         more_row, more = np.nonzero(queries[full] @ self.vectors.T >= self.least)
         return np.concatenate([row, full[more_row]]), np.concatenate([ids[row, column], more])
 
+    def answer(self, nodes: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Links of vectors from another shard, counted for both ends."""
+        for at in range(0, len(nodes), QUERIES):
+            asked, weight = nodes[at:at + QUERIES], copies[at:at + QUERIES]
+            row, hit = self.links(vectors[at:at + QUERIES])
+            self.n_links += np.bincount(hit, weight[row], len(self.nodes)).astype(np.int64)
+            yield _counted(asked, np.bincount(row, self.copies[hit], len(asked)).astype(np.int64))
+            yield _joined(asked[row], self.nodes[hit])
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """Links among the members, found from either end, and each member's number of links."""
+        near = np.zeros((len(self.nodes), len(self.nodes)), bool)
+        for at in range(0, len(near), QUERIES):
+            row, hit = self.links(self.vectors[at:at + QUERIES])
+            near[at + row, hit] = True
+        near |= near.T
+        np.fill_diagonal(near, False)
+        for at in range(0, len(near), QUERIES):
+            row, hit = np.nonzero(near[at:at + QUERIES])
+            self.n_links[at:at + QUERIES] += near[at:at + QUERIES] @ self.copies
+            yield _joined(self.nodes[at + row], self.nodes[hit])
+        yield _counted(self.nodes, self.n_links)
+
+
+def _counted(nodes: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(nodes), pa.nulls(len(nodes), pa.int64()), pa.array(links)], ["node", "root", "links"])
+
+
+def _joined(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    node, root = smallest_reachable(a, b)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(node), pa.array(root), pa.nulls(len(node), pa.int64())], ["node", "root", "links"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes, copies and unit vectors."""
+    vectors = batch.column(5).flatten().to_numpy().astype(float).reshape(len(batch), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return batch.column(3).to_numpy(), batch.column(4).to_numpy(), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
 
 def _search_shards(least: float):
-    def vectors_of(batch: pa.RecordBatch) -> np.ndarray:
-        flat = batch.column(5).flatten().to_numpy().astype(float)
-        vectors = flat.reshape(len(batch), -1)
-        vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    def answer(shard: Shard, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        nodes, vectors = batch.column(3).to_numpy(), vectors_of(batch)
-        for at in range(0, len(nodes), QUERIES):
-            asked = nodes[at:at + QUERIES]
-            row, hit = shard.links(vectors[at:at + QUERIES])
-            other = asked[row] != shard.nodes[hit]
-            row, hit = row[other], hit[other]
-            links = np.bincount(row, shard.copies[hit], len(asked)).astype(np.int64)
-            node, root = smallest_reachable(asked[row], shard.nodes[hit])
-            blank = pa.nulls(len(asked), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(asked), blank, pa.array(links)], ["node", "root", "links"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(node), pa.array(root), pa.nulls(len(node), pa.int64())], ["node", "root", "links"])
+    def built(members: list[pa.RecordBatch]) -> Shard:
+        return Shard(*map(np.concatenate, zip(*map(_unpacked, members), strict=True)), least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, members, shard = None, [], None
@@ -178,14 +217,16 @@ def _search_shards(least: float):
             for at, to in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
                 part = batch.slice(at, to - at)
                 if (own := tuple(keys[:2, at].tolist())) != key:
+                    if members:
+                        yield from (shard or built(members)).finish()
                     key, members, shard = own, [], None
                 if not keys[2, at]:
                     members.append(part)
                     continue
-                if shard is None:
-                    shard = Shard(*[np.concatenate([m.column(k).to_numpy() for m in members]) for k in (3, 4)],
-                                  np.concatenate([vectors_of(m) for m in members]), least)
-                yield from answer(shard, part)
+                shard = shard or built(members)
+                yield from shard.answer(*_unpacked(part))
+        if members:
+            yield from (shard or built(members)).finish()
 
     return run
 
@@ -208,11 +249,13 @@ def linked_vectors(embeddings: DataFrame, least: float = 0.93, shard_size: int =
     nodes = stored(rows.where("usable").groupBy("group", "key", "key2").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("vector")), "nodes")
     shards = nodes.groupBy("group").agg(F.ceil(F.count("*") / shard_size).cast("bigint").alias("shards"))
-    placed = nodes.join(shards, "group")
+    placed = nodes.join(shards, "group").withColumn("home", F.pmod(F.xxhash64("node"), "shards"))
     columns = ["node", "copies", "vector"]
-    members = placed.select("group", F.pmod(F.xxhash64("node"), "shards").alias("shard"), F.lit(0).alias("asks"), *columns)
-    queries = placed.select("group", F.explode(F.expr("sequence(0L, shards - 1)")).alias("shard"),
-                            F.lit(1).alias("asks"), *columns)
+    members = placed.select("group", F.col("home").alias("shard"), F.lit(0).alias("asks"), *columns)
+    # Of two shards one asks the other; by this rule each asks about half of the rest.
+    asked = F.filter(F.expr("sequence(0L, shards - 1)"), lambda shard: (shard != F.col("home")) & (
+        (shard < F.col("home")) == ((shard + F.col("home")) % 2 == 0)))
+    queries = placed.select("group", F.explode(asked).alias("shard"), F.lit(1).alias("asks"), *columns)
     dealt = members.unionByName(queries).repartition("group", "shard").sortWithinPartitions("group", "shard", "asks", "node")
     found = stored(dealt.mapInArrow(_search_shards(least), FOUND), "found")
 

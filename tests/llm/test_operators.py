@@ -19,14 +19,14 @@ from linewise.llm.components import connected_components
 from linewise.llm.fingerprints import fingerprint_edits, fingerprints
 from linewise.llm.kernels import chunks
 from linewise.llm.languages import identify_languages
-from linewise.llm.mixing import source_schedule, words_taken
+from linewise.llm.mixing import mix_sources, source_schedule, words_taken
 from linewise.llm.packing import first_fit_decreasing, pack_documents, pack_lengths
 from linewise.llm.personal_data import mask_personal_data, span_digest
 from linewise.llm.quality import score_quality
 from linewise.llm.repeats import remove_repeats
 from linewise.llm.shingle_join import near_duplicates
 from linewise.llm.toxicity import score_toxicity
-from linewise.llm.vector_links import linked_vectors
+from linewise.llm.vector_links import linked_vectors, turned
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, score DOUBLE, node STRING"
 rng = np.random.default_rng(5)
@@ -131,6 +131,22 @@ def test_schedule_holds_proportions_in_every_stretch(spark):
         assert abs(part[1] - 60) <= 3 and abs(part[2] - 30) <= 3 and abs(part[3] - 10) <= 3
 
 
+def test_mix_takes_its_blocks_in_scheduled_proportions(spark):
+    texts = [(i, "w " * 50, None if i % 3 == 0 else "ab"[i % 3 - 1]) for i in range(900)]
+    mix, known = mix_sources(spark.createDataFrame(texts, "doc_id BIGINT, text STRING, source STRING"), block_words=100)
+    sources = {i: s for i, _, s in texts}
+    rows = mix.join(known, "row").orderBy("slot").select("slot", "doc_id", "words").collect()
+    assert sum(r.words for r in rows) == 67500
+    # Weights 3, 1 and 2; the first source stops at twice its 15,000 words.
+    targets = {"a": 30000, "b": 12500, None: 25000}
+    taken = collections.Counter()
+    for n, r in enumerate(rows, 1):
+        taken[sources[r.doc_id]] += r.words
+        if n % 200 == 0:
+            done = sum(taken.values()) / 67500
+            assert all(abs(taken[s] - done * t) <= 1000 for s, t in targets.items())
+
+
 def test_packing_places_every_token_once(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
@@ -198,6 +214,19 @@ def test_vector_links_match_every_pair(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
 
 
+def test_rare_links_count_for_both_ends(spark):
+    draw = np.random.default_rng(8)
+    base = draw.normal(size=(3000, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    vectors = np.vstack([base, turned(base[:40], 0.935)])
+    got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(
+        [(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"),
+        shard_size=1000).collect()}
+    pairs = [(got[i], got[3000 + i]) for i in range(40)]
+    assert all(a.n_links == b.n_links == int(a.component_id == b.component_id) for a, b in pairs)
+    assert sum(a.n_links for a, _ in pairs) >= 38 and sum(r.n_links for r in got.values()) <= 80
+
+
 def test_held_out_texts_are_scored_well(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
