@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from linewise.llm.components import connected_components
+from linewise.llm.components import connected_components, smallest_reachable
 from linewise.llm.fingerprints import fingerprint_edits, fingerprints
 from linewise.llm.kernels import chunks
 from linewise.llm.languages import identify_languages
@@ -63,6 +63,18 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 0 for i in range(1, 301)} | {1000 + i: 1000 for i in range(1, 50)} | {2000: 1500}
 
 
+def test_components_of_random_links(spark):
+    draw = np.random.default_rng(4)
+    names = draw.permutation(6000).tolist()
+    # A shuffled chain, a hub in the middle of the ids, and random pairs.
+    links = [(names[i], names[i + 1]) for i in range(1500)] + [(names[1600], names[i]) for i in range(1601, 4000)]
+    links += [(names[a], names[b]) for a, b in draw.integers(4000, 6000, (900, 2))]
+    nodes, roots = smallest_reachable(*np.array(links).T)
+    want = {n: r for n, r in zip(nodes.tolist(), roots.tolist(), strict=True) if n != r}
+    got = connected_components(spark.createDataFrame(links, "a BIGINT, b BIGINT").repartition(7)).collect()
+    assert dict(got) == want and len(got) == len(want)
+
+
 def test_near_duplicates_match_all_pairs(documents):
     rows = [(i, re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split()) for i, t in ROWS]
     sets = [(i, {tuple(w[k:k + 5]) for k in range(len(w) - 4)} or ({tuple(w)} if w else set())) for i, w in rows]
