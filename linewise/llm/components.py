@@ -1,9 +1,8 @@
 """Connected components of a large link table.
 
-Links lead from a node to a smaller one, its root. Each round brings the roots of every
-node together, links them to the smallest, and then moves all links on to their root's own
-root. Only a node's few roots meet in one task, never the many nodes of one root, so a
-component may hold any share of the table. Rounds grow with the logarithm of its diameter.
+Each round deals the links out by node, contracts every partition's links to a forest
+locally, and passes the forest on. Both ends of a link are dealt, so a node's links meet
+in one place and the smallest id spreads in a logarithmic number of rounds.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from pyspark.sql import functions as F
 from linewise.llm.store import stored
 
 LINKS = "node BIGINT, root BIGINT"
-#: A root with more than one of this many parts of all links is looked up by broadcast; so
-#: there are fewer such roots than this.
-PARTS = 1000
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,21 +34,16 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[parent]
 
 
-def _merged(node: np.ndarray, root: np.ndarray, batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    return smallest_reachable(np.concatenate([node, *(b.column(0).to_numpy() for b in batches)]),
-                              np.concatenate([root, *(b.column(1).to_numpy() for b in batches)]))
-
-
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     node = root = np.zeros(0, np.int64)
-    waiting, n_waiting = [], 0
+    limit = 4_000_000
     for batch in batches:
-        waiting.append(batch)
-        n_waiting += len(batch)
-        if n_waiting > max(1_000_000, len(node)):
-            node, root = _merged(node, root, waiting)
-            waiting, n_waiting = [], 0
-    node, root = _merged(node, root, waiting)
+        node = np.concatenate([node, batch.column(0).to_numpy()])
+        root = np.concatenate([root, batch.column(1).to_numpy()])
+        if len(node) > limit:
+            node, root = smallest_reachable(node, root)
+            limit = max(limit, 2 * len(node))
+    node, root = smallest_reachable(node, root)
     moved = node != root
     yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(root[moved])], ["node", "root"])
 
@@ -68,15 +59,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.select(F.col(a).alias("node"), F.col(b).alias("root")).mapInArrow(_contract, LINKS), "links"
     )
     while True:
-        forest = stored(forest.repartition("node").mapInArrow(_contract, LINKS), "links")
-        parents = forest.groupBy("node").agg(F.min("root").alias("up"), F.max("root").alias("most"))
-        roots = forest.groupBy("root").agg(F.count("*").alias("n"))
-        steps = stored(roots.join(parents.select(F.col("node").alias("root"), "up"), "root", "left"), "steps")
-        if steps.where("up IS NOT NULL").isEmpty() and parents.where("up < most").isEmpty():
-            return parents.select("node", F.col("up").alias("root"))
-        is_large = F.col("n") * PARTS > forest.count()
-        large = F.broadcast(steps.where(is_large))
-        small = steps.where(~is_large & F.col("up").isNotNull())
-        moved = F.coalesce("up", "root").alias("root")
-        forest = forest.join(large, "root").select("node", moved).unionByName(
-            forest.join(large, "root", "left_anti").join(small, "root", "left").select("node", moved))
+        both = forest.unionByName(forest.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        forest = stored(both.repartition("node").mapInArrow(_contract, LINKS).distinct(), "links")
+        # Done when each node has one root and no root has a smaller one.
+        seen = forest.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            forest.select(F.col("root").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+        )
+        open_ = seen.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if open_.where("up > 1 OR (up = 1 AND down = 1)").isEmpty():
+            return forest
