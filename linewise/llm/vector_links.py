@@ -150,7 +150,8 @@ class Shard:
         sample = turned(drawn, min(1.0, least + 1e-9))
         true = int(((sample @ vectors.T) >= least).sum())
         while self.beam < len(vectors) and len(self.links(sample)[0]) < recall * true:
-            self.beam *= 2
+            # Beyond a sixteenth of the shard a beam costs more than comparing with every member.
+            self.beam = self.beam * 2 if self.beam * 32 <= len(vectors) else len(vectors)
 
     def links(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's number and a member's number with a cosine from ``least`` on."""
