@@ -78,6 +78,22 @@ def test_shared_audiences_of_a_user_who_rated_everything(spark):
     assert got == expected
 
 
+def test_only_the_nearest_pairs_leave_the_counting(spark):
+    rng = random.Random(2)
+    rated = {u: set(rng.sample(range(600), 150)) for u in range(60)}
+    ratings = spark.createDataFrame([(u, m, 3.0) for u, ms in rated.items() for m in ms], "user_id INT, movie_id INT, rating DOUBLE")
+    raters = {m: {u for u, ms in rated.items() if m in ms} for m in range(600)}
+    got = {}
+    for r in movies.shared_audiences(ratings, 5_000, nearest=3).collect():
+        assert (r.n, r.n_either) == (len(raters[r.movie_a] & raters[r.movie_b]), len(raters[r.movie_a] | raters[r.movie_b]))
+        got.setdefault(r.movie_a, []).append((-r.n / r.n_either, r.movie_b))
+    assert max(map(len, got.values())) <= 3 * 2
+    for m, pairs in got.items():
+        want = sorted((-len(raters[m] & raters[o]) / len(raters[m] | raters[o]), o) for o in raters if o != m)
+        assert sorted(pairs)[:3] == want[:3]
+    assert len(got) == 600
+
+
 def test_calendar_has_days_without_calls(spark):
     days = [("A", "2024-02-27 01:02:03"), ("A", "2024-03-08 23:59:59"), ("A", "2024-03-08 23:59:59"), ("B", "2024-03-01 00:00:00"),
             ("B", "2024-02-30 00:00:00"), ("C", "soon"), ("", "2024-03-02 10:00:00")]
