@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 21
+#: Hashing a chunk takes about 50 times its bytes, in every worker at once.
+CHUNK_BYTES = 1 << 19
 
 #: Word separators: the ASCII space characters. Every other byte belongs to a word.
 SEPARATOR = np.zeros(256, bool)

@@ -9,6 +9,7 @@ import collections
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linewise.llm.components import connected_components, smallest_reachable
 from linewise.llm.fingerprints import fingerprint_edits, fingerprints
-from linewise.llm.kernels import chunks
+from linewise.llm.kernels import chunks, shingle_sets
 from linewise.llm.languages import identify_languages
 from linewise.llm.mixing import mix_sources, source_schedule, words_taken
 from linewise.llm.packing import first_fit_decreasing, pack_documents, pack_lengths
@@ -292,3 +293,14 @@ def test_scores_of_odd_texts_and_missing_labels(documents, nothing):
 ])
 def test_empty_tables_give_empty_results(nothing, operator):
     assert operator(nothing).count() == 0
+
+
+def test_hashing_a_large_batch_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for i in range(700)) for k in range(1, 1500)])
+    tracemalloc.start()
+    try:
+        sets = sum(len(found) for chunk in chunks(texts) for found in shingle_sets(chunk))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sets > 1_000_000 and peak < 50_000_000
