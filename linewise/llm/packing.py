@@ -13,23 +13,33 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linewise.llm.kernels import chunks
+
 PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT"
-CACHED_WORDS = 1_000_000
-#: Words of a-z, A-Z and small Western European letters, then signs that form a token group of their own.
-PLAIN_WORDS = re.compile(rb"^(([A-Za-z]*(?:(?:\xc2[\xaa\xb5\xba]|\xc3[\x9f-\xb6\xb8-\xbf])[A-Za-z]*)*)"
-                         rb"([!-&(-/:-@\[-`{-~]*))$", re.MULTILINE).findall
+CACHED_WORDS = 600_000
+#: Text whose distinct words are looked up at once.
+CHUNK_BYTES = 8 << 20
+#: Lines of Western European letters only, whose small letters depend on nothing around them.
+PLAIN_WORDS = re.compile("^[A-Za-zªµºÀ-ÖØ-öø-ÿ]+$", re.MULTILINE).findall
 
 Piece = tuple[int, int, int]  # document in its group, first token, tokens
 
 
+def _join(starts: pa.Array | list[int], values: pa.Array, between: bytes | str) -> pa.Array:
+    """The ``values`` of each list, put together."""
+    return pc.binary_join(pa.ListArray.from_arrays(starts, values), pa.scalar(between, values.type))
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that never join two words; words seen before are looked up."""
 
@@ -38,7 +48,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         described = json.loads(self.encoder.to_str())
         suffix = described["model"].get("end_of_word_suffix")
         # Plain words need no normalizing or splitting rules, so that many can be encoded in one text.
@@ -46,41 +57,59 @@ class WordTokenizer:
         described |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {
             "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
         self.plain = Tokenizer.from_str(json.dumps(described)) if suffix else None
+        # A sign after a letter starts a token group of its own, unless it may belong to an added token.
+        marks = "'" + "".join(token.content for token in self.encoder.get_added_tokens_decoder().values())
+        self.borders = f"([A-Za-z])([{re.escape(''.join(sorted(set(punctuation) - set(marks))))}])"
         self.closes = np.zeros(self.encoder.get_vocab_size(), bool)
         for token, i in self.encoder.get_vocab().items():
             self.closes[i] = bool(suffix) and token.endswith(suffix)
 
-    def _learn_parts(self, parts: list[bytes]) -> None:
-        """Encode runs of letters or of signs, 200 to a text; the token that closes each shows where it ends."""
-        joined = [b" ".join(parts[at:at + 200]).decode() for at in range(0, len(parts), 200)]
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode runs of small letters, 50 to a text; the token that closes each shows where it ends."""
+        joined = [" ".join(words[at:at + 50]) for at in range(0, len(words), 50)]
         coded = self.plain.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.array(text.ids, "<u4") for text in coded])
         stops = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
         data = ids.tobytes()
-        for part, start, stop in zip(parts, [0, *stops[:-1]], stops, strict=True):
-            self.known[part] = data[start:stop]
-
-    def _learn(self, words: list[bytes]) -> None:
-        self.known[b""] = b""
-        found = PLAIN_WORDS(b"\n".join(words)) if self.plain and words else []
-        plain = {word: (letters.lower(), signs) for word, letters, signs in found}
-        if new := set(chain.from_iterable(plain.values())).difference(self.known):
-            self._learn_parts(sorted(new))
-        for word, (letters, signs) in plain.items():
-            self.known[word] = self.known[letters] + self.known[signs]
-        other = [word for word in words if word not in plain]
-        coded = self.encoder.encode_batch_fast([word.decode() for word in other], add_special_tokens=False)
+        for word, start, stop in zip(words, [0, *stops[:-1]], stops, strict=True):
+            self.known[word] = data[start:stop]
+
+    def _learn(self, words: list[str]) -> None:
+        known = self.known
+        plain = PLAIN_WORDS("\n".join(words)) if self.plain else []
+        small = "\n".join(plain).lower().split("\n") if plain else []
+        if new := set(small).difference(known):
+            self._learn_plain(list(new))
+        known.update({word: known[letters] for word, letters in zip(plain, small, strict=True) if word != letters})
+        other = [word for word in words if word not in known]
+        coded = self.encoder.encode_batch_fast(other, add_special_tokens=False)
         for word, code in zip(other, coded, strict=True):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+            known[word] = np.array(code.ids, "<u4").tobytes()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        split = [text.split() for text in texts]
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words not used for long are forgotten."""
         if len(self.known) > CACHED_WORDS:
-            for word in list(islice(self.known, CACHED_WORDS // 2)):
-                del self.known[word]
-        self._learn(list(set().union(*split).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        if missing := [word for word in words if word not in known]:
+            known.update({word: older[word] for word in missing if word in older})
+            self._learn([word for word in missing if word not in known])
+        return list(map(known.__getitem__, words))
+
+    def _encode(self, texts: pa.Array) -> list[bytes]:
+        if self.plain:
+            texts = pc.replace_substring_regex(texts, self.borders, r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
+        found = split.flatten().dictionary_encode()
+        distinct = found.dictionary.cast(pa.large_string())
+        words = _join([0, len(distinct)], distinct, "\n")[0].as_py().split("\n")
+        codes = pa.array(self._look_up(words), pa.large_binary())
+        return _join(split.offsets, codes.take(found.indices), b"").to_pylist()
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit integers; a null counts as an empty text."""
+        for chunk in chunks(texts, CHUNK_BYTES):
+            yield from self._encode(pc.fill_null(texts.slice(chunk.first, len(chunk.starts) - 1), ""))
 
 
 @lru_cache(maxsize=1)
@@ -173,10 +202,9 @@ def _pack(tokenizer: str, capacity: int, end_id: int, group_tokens: int):
         coded: list[bytes] = []
         tokens = 0
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                texts = [text or b"" for text in part.column(1).cast(pa.binary()).to_pylist()]
-                for document, ids in zip(part.column(0).to_pylist(), words.encode(texts), strict=True):
+            rows = zip(batch.column(0).to_pylist(), words.encode(batch.column(1)), strict=True)
+            for _ in range(0, len(batch), 256):
+                for document, ids in islice(rows, 256):
                     documents.append(document)
                     coded.append(ids + end)
                     tokens += len(ids) // 4 + 1

@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import random
 import re
 import tracemalloc
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from linewise.llm import packing
 from linewise.llm.components import connected_components, smallest_reachable
 from linewise.llm.fingerprints import fingerprint_edits, fingerprints
 from linewise.llm.kernels import chunks, shingle_sets
 from linewise.llm.languages import identify_languages
 from linewise.llm.mixing import mix_sources, source_schedule, words_taken
-from linewise.llm.packing import first_fit_decreasing, pack_documents, pack_lengths
+from linewise.llm.packing import WordTokenizer, first_fit_decreasing, pack_documents, pack_lengths
 from linewise.llm.personal_data import mask_personal_data, span_digest
 from linewise.llm.quality import score_quality
 from linewise.llm.repeats import remove_repeats
@@ -180,6 +182,31 @@ def test_packing_places_every_token_once(documents):
         assert total <= 256 and total & (total - 1) == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = WordTokenizer(path)
+    # Made-up texts: letters, signs, marks and spaces that normalizing and splitting rules treat differently.
+    parts = ["a", "The", "don't", "'S", "É", "ß", "µ", "İ", "Σ", "\u212a", "e\u0301", "H\u0331",
+             "=\u0338", "×", "中", "٣", "7", "<|endoftext|>", "<|ENDOFTEXT|>", "|", "<", ">", "!", ",", "...", "-",
+             "_", "'", "&", "\\1", "\0", "\x1c", "\x85", "\xa0", "\u2028", "\x0b", "\n", "\t", " ", " ", " "]
+    pick = random.Random(1)
+    texts = [None, "", " "] + ["".join(pick.choices(parts, k=12)) for _ in range(5000)]
+    want = [words.encoder.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for kind in (pa.string(), pa.large_string()):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(pa.array(texts, kind))] == want
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learn, learnt = words._learn, []
+    monkeypatch.setattr(words, "_learn", lambda new: (learnt.extend(new), learn(new)))
+    for i in range(50):
+        list(words.encode(pa.array([" ".join(["often", *(f"rare{i}x{k}" for k in range(20))])])))
+        assert len(words.known) + len(words.older) < 300
+    assert learnt.count("often") == 1 and len(learnt) == 1001
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     assert first_fit_decreasing([5, 7, 3, 5], 10) == [[1, 2], [0, 3]]
     assert pack_lengths([], 8) == [] and first_fit_decreasing([], 8) == []
