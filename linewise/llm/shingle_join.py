op10_shingle_join: size the sketches of shingle sets to the sets

Symptom: Shuffle grew faster than the documents: 344 MB on 0.10 GB, 2,280 MB on 0.51 GB (power 1.18).
Evidence: Most pairs whose texts were shuffled for comparison in the later passes did not link, and most of those bytes were long documents. Their sets have more shingles than the 1,024 parity bits that should rule such pairs out, so that unrelated long texts passed.
Fix: A sketch has at least one bit for each shingle of its set, and no fewer than 1,024. To compare two lengths, the longer one is folded onto the shorter.
Effect: at 0.6 GB of input CPU 815 -> 839 s, shuffle 2.90 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.52 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6154 -> 4543 s, shuffle 47.06 -> 24.27 GB, spill 0.03 -> 0.00 GB, read 36.79 -> 37.01 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 697 -> 746 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 577 -> 577 MB.

@@ -34,6 +34,7 @@ from linewise.llm.store import stored
 from linewise.llm.tallies import added, parts
 
 BIN_BITS = 20
+#: Bits of the smallest sketch; larger sets have at least one bit a member.
 SKETCH_BITS = 1024
 #: Nodes that a node meets under each shingle, and sketches it is compared with, in one pass.
 NEIGHBOURS = 4
@@ -47,8 +48,12 @@ def set_key(shingles: np.ndarray) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """1,024 parity bits; two sketches differ in at most as many bits as the sets do in members."""
-    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    """Parity bits, a power of two; two sketches differ in at most as many bits as the sets do in members.
+
+    A fixed number of bits would be too few to tell large sets apart.
+    """
+    bits = max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -60,13 +65,13 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(chunk)
             counts += np.bincount((np.concatenate(sets) >> np.uint64(64 - BIN_BITS)).astype(np.int64),
                                   minlength=1 << BIN_BITS)
-            sketches = np.concatenate([parity_sketch(s) for s in sets])
-            ends = np.arange(0, len(sketches) + 1, SKETCH_BITS // 64, dtype=np.int32)
+            sketches = [parity_sketch(s) for s in sets]
+            ends = np.cumsum([0, *map(len, sketches)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(chunk.first, len(sets)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([set_key(s) for s in sets], pa.int64()),
-                pa.ListArray.from_arrays(ends, sketches),
+                pa.ListArray.from_arrays(ends, np.concatenate(sketches)),
                 pa.nulls(len(sets), pa.int32()),
                 pa.nulls(len(sets), pa.binary()),
             ], names)
@@ -140,15 +145,23 @@ def _distinct_pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
     return rows.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
+def _differing_bits(a: str, b: str) -> Column:
+    """Bits in which two parity sketches differ; the longer is first folded to the length of the other."""
+    both, words = F.concat(a, b), F.least(F.size(a), F.size(b))
+    folded = F.aggregate(
+        F.sequence(F.lit(1), F.size(both), words), F.array_repeat(F.lit(0).cast("bigint"), words),
+        lambda bits, at: F.zip_with(bits, F.slice(both, at, words), lambda x, y: x.bitwiseXOR(y)))
+    return F.aggregate(folded, F.lit(0), lambda n, word: n + F.bit_count(word))
+
+
 def _suffix_filter(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Drop pairs whose parity sketches differ in more bits than similar sets can; ``slack`` is what is left."""
     left = nodes.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
-    differ = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     total = F.col("size_a") + F.col("size_b")
     most = total - 2 * _least_overlap(F.col("size_a"), F.col("size_b"), percent)
-    compared = pairs.join(left, "a").join(right, "b").select("a", "b", (most - differ).alias("slack"))
+    slack = most - _differing_bits("sketch_a", "sketch_b")
+    compared = pairs.join(left, "a").join(right, "b").select("a", "b", slack.alias("slack"))
     return compared.where("slack >= 0")
 
 

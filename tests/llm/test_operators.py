@@ -27,7 +27,7 @@ from linewise.llm.packing import WordTokenizer, first_fit_decreasing, pack_docum
 from linewise.llm.personal_data import mask_personal_data, span_digest
 from linewise.llm.quality import score_quality
 from linewise.llm.repeats import remove_repeats
-from linewise.llm.shingle_join import near_duplicates
+from linewise.llm.shingle_join import _suffix_filter, near_duplicates, parity_sketch
 from linewise.llm.toxicity import score_toxicity
 from linewise.llm.vector_links import linked_vectors, turned
 
@@ -91,6 +91,21 @@ def test_near_duplicates_match_all_pairs(documents):
     assert collections.Counter(map(tuple, near_duplicates(documents).collect())) == want
 
 
+def test_sketches_tell_large_sets_apart_and_keep_similar_ones(spark):
+    members = np.random.default_rng(8).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    # Unrelated sets of equal size; similar ones around a size where sketches double; a small set and a part of it.
+    sets = [members[:6000], members[6000:12_000], members[12_000:13_000], members[12_000:13_100], members[13_200:13_230],
+            members[13_200:13_225]]
+    nodes = spark.createDataFrame([(k, len(s), parity_sketch(s).tolist()) for k, s in enumerate(sets)],
+                                  "node BIGINT, size BIGINT, sketch ARRAY<BIGINT>")
+    pairs = spark.createDataFrame([(0, 1), (2, 3), (3, 2), (4, 5)], "a BIGINT, b BIGINT")
+    assert {(r.a, r.b) for r in _suffix_filter(pairs, nodes, 75).collect()} == {(2, 3), (3, 2), (4, 5)}
+    # Under lower thresholds one sketch may be several times as long as the other.
+    part = nodes.where("node = 0").union(spark.createDataFrame([(6, 1500, parity_sketch(members[:1500]).tolist())]))
+    kept = _suffix_filter(spark.createDataFrame([(0, 6)], "a BIGINT, b BIGINT"), part, 25).collect()
+    assert [(r.a, r.b) for r in kept] == [(0, 6)]
+
+
 def test_repeats_match_every_window(documents):
     width = 200
     texts = [(i, (t or "").encode()) for i, t in ROWS]
