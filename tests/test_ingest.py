@@ -273,6 +273,22 @@ def test_later_files_change_no_earlier_number(spark, tmp_path):
     assert after.where(number != F.substring("line", 1, 7).cast("bigint")).count() == 0
 
 
+def test_lines_of_text_are_counted_in_one_scan(spark, tmp_path, monkeypatch):
+    scans, staged = {}, L.staged
+
+    def watched(df, purpose):
+        scans[purpose] = df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+        return staged(df, purpose)
+
+    monkeypatch.setattr(L, "staged", watched)
+    for name in ("b.txt", "a.txt"):
+        (tmp_path / name).write_text(f"first of {name}\n\nlast of {name}\n")
+    got = L.read_text_lines(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "first of a.txt"), (2, ""), (3, "last of a.txt"), (4, "first of b.txt"), (5, ""), (6, "last of b.txt")]
+    assert scans == {"text_lines": 1, "text_blocks": 1}
+
+
 def test_an_empty_folder_gives_an_empty_line_table(spark, tmp_path):
     (tmp_path / "a.txt").write_text("")
     assert L.read_text_lines(spark, str(tmp_path)).collect() == []
